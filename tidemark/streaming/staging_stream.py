@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.keyed import latest_per_key_per_batch
 from tidemark.operators.messages import typed_records
 from tidemark.records import BATCH_ID, COLUMNS, KEY
-from tidemark.tables.staging import append_batch
+from tidemark.tables.staging import append_batch, overwrite_partition
 
 REJECT_COLUMNS = ["msg_offset", "pos"] + COLUMNS
 
@@ -44,9 +44,8 @@ def stage_batch(spark: SparkSession, messages: DataFrame, batch_id: int, staging
     records = typed_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects is not None:
-            bad = records.where(F.col(KEY).isNull()).select(*REJECT_COLUMNS).withColumn(
-                BATCH_ID, F.lit(int(batch_id)).cast("bigint"))
-            bad.write.option("partitionOverwriteMode", "dynamic").insertInto(rejects, overwrite=True)
+            bad = records.where(F.col(KEY).isNull()).select(*REJECT_COLUMNS)
+            overwrite_partition(bad, rejects, BATCH_ID, batch_id, REJECT_COLUMNS)
         good = records.where(F.col(KEY).isNotNull()).select(*COLUMNS).withColumn(
             BATCH_ID, F.lit(int(batch_id)).cast("bigint"))
         append_batch(spark, staging, latest_per_key_per_batch(good).select(*COLUMNS), batch_id)
