@@ -335,6 +335,7 @@ STREAM_SOURCE_SQL = "SELECT msg_offset, msg_partition, msg_ts, value FROM topic_
 
 _COLS = ", ".join(f'"{c}"' for c in COLUMNS)
 _STAGING_COLS = _COLS + ', "batch_id"'
+_KEY_Q = f"\"{KEY}\""
 _TIEBREAK = ", ".join(f'"{c}" DESC NULLS LAST' for c in COLUMNS if c != KEY)
 
 
@@ -352,7 +353,6 @@ DROP_COLUMNS_SQL = f"SELECT {_STAGING_COLS} FROM registration_staging"
 
 STAGING_APPEND_SQL = DROP_COLUMNS_SQL
 
-STAGING_REPLAY_IDEMPOTENT_SQL = DROP_COLUMNS_SQL
 
 _DELTA = f"delta AS ({LATEST_PER_KEY_SQL})"
 
@@ -362,8 +362,6 @@ UNION ALL SELECT {_COLS} FROM delta"""
 
 STAGING_DRAIN_SQL = UPSERT_SQL
 
-STREAM_MERGE_TO_MAIN_SQL = None
-
 _NEWER = "(({a} IS NULL AND {b} IS NOT NULL) OR ({a} IS NOT NULL AND {b} IS NOT NULL AND {a} > {b}))"
 
 UPSERT_ONLY_IF_NEWER_SQL = f"""WITH {_DELTA}
@@ -407,18 +405,7 @@ delta AS ({_newest(f'"{KEY}"', "inc", _COLS)})
 SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
 UNION ALL SELECT {_COLS} FROM delta"""
 
-DRAIN_CRASH_RECOVERY_SQL = f"""WITH ids AS (SELECT DISTINCT batch_id FROM registration_staging),
-cut AS (SELECT batch_id AS b0 FROM (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS i,
-        count(*) OVER () AS n FROM ids) WHERE i = (n + 1) // 2),
-rest AS (SELECT * FROM registration_staging WHERE batch_id > (SELECT b0 FROM cut)),
-delta AS ({_newest(f'"{KEY}"', "rest", _COLS)})
-SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
-UNION ALL SELECT {_COLS} FROM delta"""
 
-DRAIN_WITH_CONCURRENT_APPEND_SQL = f"""WITH ids AS (SELECT DISTINCT batch_id FROM registration_staging),
-cut AS (SELECT batch_id AS b0 FROM (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS i,
-        count(*) OVER () AS n FROM ids) WHERE i = (n + 1) // 2)
-SELECT {_STAGING_COLS} FROM registration_staging WHERE batch_id > (SELECT b0 FROM cut)"""
 
 
 def _typed_flat() -> str:
@@ -445,7 +432,15 @@ delta AS ({_newest(f'"{KEY}"', "typed", _COLS)})
 SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
 UNION ALL SELECT {_COLS} FROM delta"""
 
-CREATE_TABLES_SQL = None
+_DUCK_TYPE = ("CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+              "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END")
+
+CREATE_TABLES_SQL = f"""SELECT 'registrations' AS table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+  {_DUCK_TYPE} AS data_type
+FROM information_schema.columns WHERE table_name = 'registrations' AND column_name <> 'batch_id'
+UNION ALL
+SELECT 'registration_staging', CAST(ordinal_position AS INTEGER), column_name, {_DUCK_TYPE}
+FROM information_schema.columns WHERE table_name = 'registration_staging'"""
 
 
 def by_query() -> dict[str, str]:
