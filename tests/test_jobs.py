@@ -129,7 +129,8 @@ def test_crawl_cursor_rules(spark):
     msgs = {(r["run_id"], r["page_offset"]): [x[KEY] for x in json.loads(bytes(r["value"]))] for r in result.messages.collect()}
     assert msgs == {(1, 0): ["k1"], (1, 100): [], (2, 0): ["k3"], (3, 0): ["k4"], (3, 100): []}
     assert topics.read_topic(spark, f"{work}/topic").count() == 5
-    after = {r["job_name"]: r["last_crawl_time"] for r in spark.table(cursors).collect()}
+    after = {r["job_name"]: r["t"] for r in spark.table(cursors).select("job_name", F.unix_micros("last_crawl_time").alias("t")).collect()}
+    started, cur = (int((x - dt.datetime(1970, 1, 1, tzinfo=UTC)) / dt.timedelta(microseconds=1)) for x in (started, cur))
     # job_a completed; job_b has a pending page; job_c is still running; job_d has no count
     assert after["job_a"] == started and after["job_b"] == cur and "job_c" not in after and after["job_d"] == cur
     assert after["job_e"] is None
