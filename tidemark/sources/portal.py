@@ -118,7 +118,12 @@ def pending_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
     usable count lists its probe (page_size 10, offset 0), since its offsets are unknown.
     """
     attempts = with_parsed_body(pages.select("page_id", "run_id", "page_offset", "page_size", "attempt", "http_status", "body"))
-    counts = run_counts(attempts).join(runs.select("run_id"), "run_id", "left_semi")
+    return pending_from_attempts(runs, attempts, run_counts(attempts))
+
+
+def pending_from_attempts(runs: DataFrame, attempts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pending_pages`` from already judged attempts and run counts."""
+    counts = counts.join(runs.select("run_id"), "run_id", "left_semi")
     landed = good_data_attempts(attempts, counts).select("run_id", "page_offset").distinct()
     missing_data = expected_offsets(counts).join(landed, ["run_id", "page_offset"], "left_anti").select(
         "run_id", F.lit(DATA_PAGE_SIZE).alias("page_size"), "page_offset"
