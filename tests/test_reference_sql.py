@@ -54,6 +54,8 @@ JOBS = {
     "staging_drain": jobs.drain_staging,
     "end_to_end_refresh": jobs.end_to_end_refresh,
     "create_tables": jobs.create_tables_report,
+    "crawl_rejects": jobs.crawl_rejects,
+    "stream_rejects": jobs.stream_rejects,
 }
 
 SQL = by_query()

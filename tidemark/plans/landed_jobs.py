@@ -176,6 +176,17 @@ def crawl_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.messages
 
 
+def crawl_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the crawl job and return the items it quarantined: run_id, page_offset, pos,
+    soDangKy and reason."""
+    db = workspace.new_database(spark, "crawl_rejects")
+    cursors = _import_cursors(spark, tables_dir, db)
+    work = workspace.new_folder(spark, "crawl-rejects")
+    result = crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"),
+                             cursors, work, TOPIC, topic_folder=f"{work}/topic")
+    return spark.read.parquet(result.rejects)
+
+
 # ---- messages -----------------------------------------------------------------------------
 
 def message_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +274,15 @@ def stream_topic_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(staging)
 
 
+def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the staging stream over the landed topic and return the records it rejected for a
+    NULL key: msg_offset, pos and the 29 typed record fields."""
+    _, _, staging, rejects = _staging_db(spark, "stream_rejects")
+    work = workspace.new_folder(spark, "stream-rejects")
+    run_to_end(start_staging_stream(_landed_topic_stream(spark, tables_dir), staging, f"{work}/checkpoint", rejects))
+    return spark.table(rejects).drop("batch_id")
+
+
 def stream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A bounded staging run over the whole backlog, then a second bounded run on the same
     checkpoint, which finds nothing new; return staging."""

@@ -160,6 +160,10 @@ SELECT run_id, page_offset, pos, "diaChiSanXuat", "nuocSanXuat", "fullAddress" F
 NORMALIZE_TIMESTAMPS_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE}
 SELECT run_id, page_offset, pos, "lastModificationTime" AS raw, {_iso('"lastModificationTime"')} AS version FROM flat"""
 
+CRAWL_REJECTS_SQL = f"""WITH {PAGES_CTE}
+SELECT * FROM (SELECT run_id, page_offset, pos, {_leaf('item', KEY)} AS "{KEY}", {_reason('item')} AS reason
+               FROM unwrapped) WHERE reason IS NOT NULL"""
+
 REJECT_SUMMARY_SQL = f"""WITH {PAGES_CTE}, split AS (SELECT run_id, {_reason('item')} AS reason FROM unwrapped)
 SELECT run_id, reason, count(*) AS n_items FROM split WHERE reason IS NOT NULL GROUP BY run_id, reason"""
 
@@ -327,6 +331,10 @@ SELECT min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*)
 FROM decoded WHERE value IS NOT NULL AND arr IS NOT NULL AND json_array_length(arr) > 0
 GROUP BY value HAVING count(*) >= 2"""
 
+STREAM_REJECTS_SQL = f"""WITH {_MSG_CTE}
+SELECT msg_offset, pos, {", ".join((f'{_int(_wire("rec", c))} AS "{c}"' if c in INT_COLUMNS else col) for c, col in zip(COLUMNS, _expanded_cols('rec')))}
+FROM elements WHERE {_wire('rec', KEY)} IS NULL"""
+
 PUBLISH_MESSAGES_SQL = "SELECT value FROM topic_messages WHERE topic = 'all_data'"
 
 STREAM_SOURCE_SQL = "SELECT msg_offset, msg_partition, msg_ts, value FROM topic_messages WHERE topic = 'all_data'"
