@@ -9,13 +9,12 @@ work folder, run there, and return what they wrote.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import workspace
-from tidemark.functions import iso_instant, lenient_int
+from tidemark.functions import iso_instant
 from tidemark.operators import incremental, items, keyed, merge, messages, quality
 from tidemark.plans import crawl as crawl_job
 from tidemark.plans import refresh
