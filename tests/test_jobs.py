@@ -182,3 +182,22 @@ def test_cursor_filter_reaches_the_scan(spark):
 def test_newest_per_key_reduces_before_the_shuffle(spark):
     plan = jobs.staging_latest(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_drain_reads_main_in_place(spark):
+    from tidemark.operators.merge import upsert
+    from tidemark.plans import refresh
+    main, staging = _tables(spark, "inplace")
+    refresh.load_table(spark, main, spark.read.parquet(f"{data_dir('sf0.001')}/registrations.parquet").select(*COLUMNS))
+    n, cols, _ = catalog.bucket_spec(spark, main)
+    assert cols == [KEY]
+    delta = latest_per_key(spark.read.parquet(f"{data_dir('sf0.001')}/registration_staging.parquet")).repartition(n, KEY)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert(spark.table(main), delta)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = plan[plan.index("SortMergeJoin"):]
+    main_side = join[: join.index("registrations")]
+    assert "Exchange" not in main_side and "Bucketed: true" in join

@@ -22,11 +22,20 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def create_tables(spark: SparkSession, main: str, staging: str) -> None:
+DEFAULT_MAIN_BUCKETS = 16
+
+
+def create_tables(spark: SparkSession, main: str, staging: str, main_buckets: int = DEFAULT_MAIN_BUCKETS) -> None:
     """Create main (keyed by soDangKy) and staging (main's columns plus batch_id, partitioned by
-    it, no key) if they are absent.  Existing tables and their rows are left untouched."""
+    it, no key) if they are absent.  Existing tables and their rows are left untouched.
+
+    Main is bucketed and sorted by the key into ``main_buckets`` buckets, so the merge's join
+    with a delta, and the key check, read main without shuffling it; size the bucket count so a
+    bucket fits one task (for example 1,024 or more for a multi-terabyte main).
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {main} ({_ddl(record_schema())}) USING parquet "
+        f"CLUSTERED BY (`{KEY}`) SORTED BY (`{KEY}`) INTO {int(main_buckets)} BUCKETS "
         f"TBLPROPERTIES ('primary_key' = '{KEY}')"
     )
     spark.sql(
@@ -42,9 +51,24 @@ def create_cursor_table(spark: SparkSession, name: str) -> None:
     )
 
 
+def _describe(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
 def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+    return _describe(spark, table)["Location"]
+
+
+def _names(text: str) -> list[str]:
+    return [n.strip().strip("`") for n in text.strip("[]").split(",") if n.strip()]
+
+
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str], list[str]] | None:
+    """(bucket count, bucket columns, sort columns) of a bucketed table, else None."""
+    info = _describe(spark, table)
+    if "Num Buckets" not in info:
+        return None
+    return int(info["Num Buckets"]), _names(info.get("Bucket Columns", "")), _names(info.get("Sort Columns", ""))
 
 
 def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str]]:
