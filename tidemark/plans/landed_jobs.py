@@ -418,7 +418,7 @@ def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     cursors = f"`{db}`.crawl_cursors"
     catalog.create_cursor_table(spark, cursors)
     pages, runs = _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs")
-    publish(spark, main, refresh.initial_load_rows(pages), merged=[], key=KEY)
+    publish(spark, main, catalog.align_to_buckets(spark, main, refresh.initial_load_rows(pages)), merged=[], key=KEY)
     done = crawl_job.complete_runs(runs, portal.pending_pages(runs, pages))
     publish(spark, cursors, incremental.advance_cursors(spark.table(cursors), done), merged=[], key="job_name")
     return spark.table(main)

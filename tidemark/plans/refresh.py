@@ -15,6 +15,7 @@ from tidemark.operators.keyed import latest_per_key
 from tidemark.operators.merge import upsert
 from tidemark.records import COLUMNS, INT_COLUMNS, TIME_COLUMNS
 from tidemark.sources import portal
+from tidemark.tables.catalog import align_to_buckets
 
 
 def typed_from_text(flat: DataFrame) -> DataFrame:
@@ -44,4 +45,4 @@ def incremental_load(main: DataFrame, staging: DataFrame, cursor: dt.datetime |
 
 def load_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace the rows of a new, empty catalog table (used to import landed tables)."""
-    rows.write.insertInto(table, overwrite=True)
+    align_to_buckets(spark, table, rows).write.insertInto(table, overwrite=True)

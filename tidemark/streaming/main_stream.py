@@ -18,6 +18,7 @@ from tidemark.operators.keyed import latest_per_key
 from tidemark.operators.merge import upsert
 from tidemark.operators.messages import typed_records
 from tidemark.records import COLUMNS, KEY
+from tidemark.tables.catalog import align_to_buckets
 from tidemark.tables.snapshots import merged_batches, publish
 
 
@@ -26,7 +27,7 @@ def merge_batch(spark: SparkSession, messages: DataFrame, batch_id: int, main: s
     if done and int(batch_id) <= max(done):
         return
     records = typed_records(messages).where(F.col(KEY).isNotNull()).select(*COLUMNS)
-    delta = latest_per_key(records).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = align_to_buckets(spark, main, latest_per_key(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_main = upsert(spark.table(main), delta)
         publish(spark, main, new_main, merged=[int(batch_id)], key=KEY)

@@ -7,7 +7,7 @@ partitioned by it, so a batch is written, replaced and dropped as one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.records import BATCH_ID, KEY, record_schema
@@ -93,3 +93,17 @@ def drop_batches(spark: SparkSession, staging: str, ids: list[int], chunk: int =
     for start in range(0, len(ids), chunk):
         specs = ", ".join(f"PARTITION (`{BATCH_ID}` = {int(b)})" for b in ids[start:start + chunk])
         spark.sql(f"ALTER TABLE {staging} DROP IF EXISTS {specs}")
+
+
+def align_to_buckets(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Hash ``rows`` into ``table``'s buckets when the table is bucketed.
+
+    Spark writes bucketed files without shuffling, so rows spread over many tasks would give
+    every task a file in every bucket; hashed first, each task holds exactly one bucket.  A join
+    with the table's own bucketed scan then needs no shuffle on the table's side either.
+    """
+    spec = bucket_spec(spark, table)
+    if spec is None:
+        return rows
+    n, cols, _ = spec
+    return rows.repartition(n, *cols)
