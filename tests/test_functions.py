@@ -83,3 +83,9 @@ ADDRESS_CASES = [
 def test_full_address(spark):
     df = spark.createDataFrame([(a, c) for a, c, _ in ADDRESS_CASES], "a string, c string")
     assert [r[0] for r in df.select(full_address("a", "c")).collect()] == [w for _, _, w in ADDRESS_CASES]
+
+
+def test_iso_instant_extra_formats(spark):
+    df = spark.createDataFrame([("July 18, 2025",), ("2025-07-18",), ("junk",)], "s string")
+    got = [r[0] for r in df.select(F.unix_micros(iso_instant("s", extra_formats=("MMMM d, yyyy",), zone="+07:00"))).collect()]
+    assert got == [_micros(dt.datetime(2025, 7, 17, 17, tzinfo=UTC)), _micros(dt.datetime(2025, 7, 18, tzinfo=UTC)), None]

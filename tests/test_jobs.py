@@ -201,3 +201,16 @@ def test_drain_reads_main_in_place(spark):
     join = plan[plan.index("SortMergeJoin"):]
     main_side = join[: join.index("registrations")]
     assert "Exchange" not in main_side and "Bucketed: true" in join
+
+
+def test_jdbc_staging_append(spark, tmp_path):
+    from tidemark.tables.staging import append_batch_jdbc
+    url = f"jdbc:derby:{tmp_path}/staging_db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    schema = record_schema()
+    append_batch_jdbc(spark.createDataFrame([_rec("a", _t(1), "x"), _rec("b", None, None)], schema), 1, url, "STAGING", props)
+    append_batch_jdbc(spark.createDataFrame([_rec("a", _t(2), "y")], schema), 2, url, "STAGING", props)
+    with pytest.raises(Exception):
+        append_batch_jdbc(spark.createDataFrame([_rec(None, _t(2), "z")], schema), 3, url, "STAGING", props)
+    back = spark.read.jdbc(url, "STAGING", properties=props)
+    assert sorted((r[KEY], r[BATCH_ID]) for r in back.collect()) == [("a", 1), ("a", 2), ("b", 1)]

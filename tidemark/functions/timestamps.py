@@ -17,9 +17,22 @@ ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2}:\d{2})(\.(\d+))?)?(Z|[+-]\d{2
 CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def iso_instant(text: Column | str) -> Column:
-    """Parse ISO-8601 text into a timestamp (an instant), or NULL when it is not accepted."""
+def iso_instant(text: Column | str, extra_formats: tuple[str, ...] = (), zone: str = "+00:00") -> Column:
+    """Parse ISO-8601 text into a timestamp (an instant), or NULL when it is not accepted.
+
+    ``extra_formats`` are further datetime patterns without a zone (for example
+    ``"MMMM d, yyyy"``), tried in order when the text is not ISO-8601; their text is read in
+    ``zone`` (an offset such as ``+07:00``), again independently of the session time zone.
+    """
     c = F.col(text) if isinstance(text, str) else text
+    strict = _strict_iso(c)
+    if not extra_formats:
+        return strict
+    zoned = F.concat(c, F.lit(" " + zone))
+    return F.coalesce(strict, *[F.try_to_timestamp(zoned, F.lit(f"{fmt} XXX")) for fmt in extra_formats])
+
+
+def _strict_iso(c: Column) -> Column:
 
     def part(i: int) -> Column:
         return F.regexp_extract(c, ISO_PATTERN, i)
