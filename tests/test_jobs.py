@@ -214,3 +214,27 @@ def test_jdbc_staging_append(spark, tmp_path):
         append_batch_jdbc(spark.createDataFrame([_rec(None, _t(2), "z")], schema), 3, url, "STAGING", props)
     back = spark.read.jdbc(url, "STAGING", properties=props)
     assert sorted((r[KEY], r[BATCH_ID]) for r in back.collect()) == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_continuous_stream_stages_each_arrival_once(spark):
+    folder = workspace.new_folder(spark, "live-topic")
+    landed = spark.read.parquet(f"{data_dir('sf0.01')}/topic_messages.parquet").where(F.col("topic") == "all_data")
+    _, staging = _tables(spark, "live")
+    topics.create_topic(spark, folder)
+    stream = topics.read_topic_stream(spark, "all_data", folder=folder)
+    query = start_staging_stream(stream, staging, workspace.new_folder(spark, "live-ck"), available_now=False,
+                                 processing_time="1 second")
+    try:
+        for lo, hi in ((0, 10), (10, 21)):
+            part = landed.where((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi)).coalesce(1)
+            topics.publish(spark, part.select("msg_offset", "value"), "all_data", order_by=("msg_offset",), folder=folder)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    staged = spark.table(staging)
+    assert staged.select(BATCH_ID).distinct().count() >= 2
+    assert staged.groupBy(BATCH_ID, KEY).count().where("count > 1").count() == 0
+    once = jobs.stream_topic_to_staging(spark, data_dir("sf0.01"))
+    a = latest_per_key(staged.select(*COLUMNS)).select(KEY, VERSION)
+    b = latest_per_key(once.select(*COLUMNS)).select(KEY, VERSION)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -59,6 +59,12 @@ def read_topic_stream(
     return stream.where(F.col("topic") == F.lit(topic)).select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
+def create_topic(spark: SparkSession, folder: str) -> None:
+    """Create an empty file-backed topic, so that a stream can subscribe before anything is
+    published.  Creating an existing topic adds nothing to it."""
+    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(folder)
+
+
 def read_topic(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """Read a file-backed topic from its start as a batch DataFrame."""
     df = spark.read.schema(TOPIC_SCHEMA).parquet(folder)
