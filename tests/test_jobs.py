@@ -24,7 +24,7 @@ UTC = dt.timezone.utc
 
 
 def _tables(spark, label):
-    db, main, staging, rejects = jobs._staging_db(spark, label)
+    db, main, staging, rejects = jobs.new_ingest_tables(spark, label)
     return main, staging
 
 

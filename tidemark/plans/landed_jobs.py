@@ -146,7 +146,8 @@ def run_cursor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_table(spark, tables_dir, "crawl_cursors"))
 
 
-def _import_cursors(spark: SparkSession, tables_dir: str, db: str) -> str:
+def import_cursors(spark: SparkSession, tables_dir: str, db: str) -> str:
+    """Import the landed cursor table into database ``db``; return its qualified name."""
     table = f"`{db}`.crawl_cursors"
     catalog.create_cursor_table(spark, table)
     refresh.load_table(spark, table, read_table(spark, tables_dir, "crawl_cursors").select("job_name", "last_crawl_time"))
@@ -157,7 +158,7 @@ def advanced_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cursor table after moving every job to the start of its latest complete run."""
     runs = read_table(spark, tables_dir, "crawl_runs")
     db = workspace.new_database(spark, "cursors")
-    table = _import_cursors(spark, tables_dir, db)
+    table = import_cursors(spark, tables_dir, db)
     done = crawl_job.complete_runs(runs, portal.pending_pages(runs, _pages(spark, tables_dir)))
     publish(spark, table, incremental.advance_cursors(spark.table(table), done), merged=[], key="job_name")
     return spark.table(table)
@@ -168,7 +169,7 @@ def advanced_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the crawl job over every landed run; return its messages (run_id, page_offset, value)."""
     db = workspace.new_database(spark, "crawl")
-    cursors = _import_cursors(spark, tables_dir, db)
+    cursors = import_cursors(spark, tables_dir, db)
     work = workspace.new_folder(spark, "crawl-out")
     result = crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"),
                              cursors, work, TOPIC, topic_folder=f"{work}/topic")
@@ -179,7 +180,7 @@ def crawl_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the crawl job and return the items it quarantined: run_id, page_offset, pos,
     soDangKy and reason."""
     db = workspace.new_database(spark, "crawl_rejects")
-    cursors = _import_cursors(spark, tables_dir, db)
+    cursors = import_cursors(spark, tables_dir, db)
     work = workspace.new_folder(spark, "crawl-rejects")
     result = crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"),
                              cursors, work, TOPIC, topic_folder=f"{work}/topic")
@@ -257,7 +258,9 @@ def stream_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def _staging_db(spark: SparkSession, label: str) -> tuple[str, str, str, str]:
+def new_ingest_tables(spark: SparkSession, label: str) -> tuple[str, str, str, str]:
+    """A fresh database with empty main, staging and staging-rejects tables; returns
+    (database, main, staging, rejects) as qualified names."""
     db = workspace.new_database(spark, label)
     main, staging, rejects = f"`{db}`.registrations", f"`{db}`.registration_staging", f"`{db}`.staging_rejects"
     catalog.create_tables(spark, main, staging)
@@ -267,7 +270,7 @@ def _staging_db(spark: SparkSession, label: str) -> tuple[str, str, str, str]:
 
 def stream_topic_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the staging stream over the landed topic's backlog; return staging."""
-    _, _, staging, rejects = _staging_db(spark, "stream")
+    _, _, staging, rejects = new_ingest_tables(spark, "stream")
     work = workspace.new_folder(spark, "stream-staging")
     run_to_end(start_staging_stream(_landed_topic_stream(spark, tables_dir), staging, f"{work}/checkpoint", rejects))
     return spark.table(staging)
@@ -276,7 +279,7 @@ def stream_topic_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the staging stream over the landed topic and return the records it rejected for a
     NULL key: msg_offset, pos and the 29 typed record fields."""
-    _, _, staging, rejects = _staging_db(spark, "stream_rejects")
+    _, _, staging, rejects = new_ingest_tables(spark, "stream_rejects")
     work = workspace.new_folder(spark, "stream-rejects")
     run_to_end(start_staging_stream(_landed_topic_stream(spark, tables_dir), staging, f"{work}/checkpoint", rejects))
     return spark.table(rejects).drop("batch_id")
@@ -285,7 +288,7 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A bounded staging run over the whole backlog, then a second bounded run on the same
     checkpoint, which finds nothing new; return staging."""
-    _, _, staging, rejects = _staging_db(spark, "backfill")
+    _, _, staging, rejects = new_ingest_tables(spark, "backfill")
     checkpoint = f"{workspace.new_folder(spark, 'backfill')}/checkpoint"
     for _ in range(2):
         run_to_end(start_staging_stream(_landed_topic_stream(spark, tables_dir), staging, checkpoint, rejects))
@@ -294,7 +297,7 @@ def stream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_topic_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed topic straight into a copy of main, upserting per micro-batch."""
-    _, main, _, _ = _staging_db(spark, "stream-main")
+    _, main, _, _ = new_ingest_tables(spark, "stream-main")
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     checkpoint = f"{workspace.new_folder(spark, 'stream-main')}/checkpoint"
     run_to_end(start_main_stream(_landed_topic_stream(spark, tables_dir), main, checkpoint))
@@ -305,7 +308,7 @@ def stream_topic_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the landed staged batches to a new staging table, one partition per batch."""
-    _, _, staging, _ = _staging_db(spark, "append")
+    _, _, staging, _ = new_ingest_tables(spark, "append")
     append_batches(spark, staging, _staging(spark, tables_dir))
     return spark.table(staging).select(*STAGING_COLUMNS)
 
@@ -385,7 +388,7 @@ def incremental_upsert(spark: SparkSession, tables_dir: str, job_name: str = DEF
 
 
 def _import_main_and_staging(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str, str]:
-    db, main, staging, _ = _staging_db(spark, label)
+    db, main, staging, _ = new_ingest_tables(spark, label)
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     append_batches(spark, staging, _staging(spark, tables_dir))
     return db, main, staging
@@ -401,7 +404,7 @@ def drain_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create main and staging, import the landed rows, create them again (a no-op), and list
     the columns of both tables: table_name, position, column_name, data_type."""
-    db, main, staging, _ = _staging_db(spark, "tables")
+    db, main, staging, _ = new_ingest_tables(spark, "tables")
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     append_batches(spark, staging, _staging(spark, tables_dir))
     catalog.create_tables(spark, main, staging)
@@ -414,7 +417,7 @@ def create_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load into an empty main table with no cursors; return main."""
-    db, main, staging, _ = _staging_db(spark, "initial")
+    db, main, staging, _ = new_ingest_tables(spark, "initial")
     cursors = f"`{db}`.crawl_cursors"
     catalog.create_cursor_table(spark, cursors)
     pages, runs = _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs")
@@ -427,9 +430,9 @@ def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl every landed run to a topic, stream the topic into staging, drain staging into a
     copy of main; return main."""
-    db, main, staging, rejects = _staging_db(spark, "refresh")
+    db, main, staging, rejects = new_ingest_tables(spark, "refresh")
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
-    cursors = _import_cursors(spark, tables_dir, db)
+    cursors = import_cursors(spark, tables_dir, db)
     work = workspace.new_folder(spark, "refresh")
     topic_folder = f"{work}/topic"
     crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"), cursors,

@@ -341,23 +341,26 @@ STREAM_SOURCE_SQL = "SELECT msg_offset, msg_partition, msg_ts, value FROM topic_
 
 # ---- staging and main ----------------------------------------------------------------------
 
-_COLS = ", ".join(f'"{c}"' for c in COLUMNS)
-_STAGING_COLS = _COLS + ', "batch_id"'
-_KEY_Q = f"\"{KEY}\""
+# Quoted column lists of the record and of a staged row, and the quoted key column.
+RECORD_COLUMN_LIST = ", ".join(f'"{c}"' for c in COLUMNS)
+STAGING_COLUMN_LIST = RECORD_COLUMN_LIST + ', "batch_id"'
+KEY_COLUMN = f"\"{KEY}\""
 _TIEBREAK = ", ".join(f'"{c}" DESC NULLS LAST' for c in COLUMNS if c != KEY)
 
 
-def _newest(partition: str, source: str, cols: str) -> str:
+def newest_sql(partition: str, source: str, cols: str) -> str:
+    """The newest row of ``source`` per ``partition`` (NULL version newest, ties broken on the
+    other columns as the Spark job breaks them), projected to ``cols``."""
     return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY "
             f"\"lastModificationTime\" IS NULL DESC, \"lastModificationTime\" DESC NULLS LAST, {_TIEBREAK}) AS _rn "
             f"FROM {source}) WHERE _rn = 1")
 
 
-LATEST_PER_KEY_SQL = _newest(f'"{KEY}"', "registration_staging", _COLS)
+LATEST_PER_KEY_SQL = newest_sql(f'"{KEY}"', "registration_staging", RECORD_COLUMN_LIST)
 
-LATEST_PER_KEY_PER_BATCH_SQL = _newest(f'batch_id, "{KEY}"', "registration_staging", _STAGING_COLS)
+LATEST_PER_KEY_PER_BATCH_SQL = newest_sql(f'batch_id, "{KEY}"', "registration_staging", STAGING_COLUMN_LIST)
 
-DROP_COLUMNS_SQL = f"SELECT {_STAGING_COLS} FROM registration_staging"
+DROP_COLUMNS_SQL = f"SELECT {STAGING_COLUMN_LIST} FROM registration_staging"
 
 STAGING_APPEND_SQL = DROP_COLUMNS_SQL
 
@@ -365,8 +368,8 @@ STAGING_APPEND_SQL = DROP_COLUMNS_SQL
 _DELTA = f"delta AS ({LATEST_PER_KEY_SQL})"
 
 UPSERT_SQL = f"""WITH {_DELTA}
-SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
-UNION ALL SELECT {_COLS} FROM delta"""
+SELECT {RECORD_COLUMN_LIST} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
+UNION ALL SELECT {RECORD_COLUMN_LIST} FROM delta"""
 
 STAGING_DRAIN_SQL = UPSERT_SQL
 
@@ -395,7 +398,7 @@ UNION ALL
 SELECT 'registration_staging' AS table_name, "{KEY}", count(*) AS n_rows FROM registration_staging
 GROUP BY "{KEY}" HAVING "{KEY}" IS NULL OR count(*) > 1"""
 
-STAGING_BATCH_SUMMARY_SQL = f"""WITH d AS (SELECT {_STAGING_COLS}, count(*) AS copies FROM registration_staging GROUP BY ALL)
+STAGING_BATCH_SUMMARY_SQL = f"""WITH d AS (SELECT {STAGING_COLUMN_LIST}, count(*) AS copies FROM registration_staging GROUP BY ALL)
 SELECT batch_id, CAST(sum(copies) AS BIGINT) AS n_rows, count(DISTINCT "{KEY}") AS n_keys,
   CAST(sum(copies) - count(*) AS BIGINT) AS n_repeated,
   CAST(coalesce(sum(copies) FILTER (WHERE "lastModificationTime" IS NULL), 0) AS BIGINT) AS n_null_versions,
@@ -404,14 +407,14 @@ FROM d GROUP BY batch_id"""
 
 _CURSOR_OF_JOB = "(SELECT last_crawl_time FROM crawl_cursors WHERE job_name = 'registry_crawl' LIMIT 1)"
 
-INCREMENTAL_FILTER_SQL = f"""SELECT {_STAGING_COLS} FROM registration_staging
+INCREMENTAL_FILTER_SQL = f"""SELECT {STAGING_COLUMN_LIST} FROM registration_staging
 WHERE "lastModificationTime" IS NOT NULL
   AND ({_CURSOR_OF_JOB} IS NULL OR "lastModificationTime" > {_CURSOR_OF_JOB} - INTERVAL 1 DAY)"""
 
 INCREMENTAL_UPSERT_SQL = f"""WITH inc AS ({INCREMENTAL_FILTER_SQL}),
-delta AS ({_newest(f'"{KEY}"', "inc", _COLS)})
-SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
-UNION ALL SELECT {_COLS} FROM delta"""
+delta AS ({newest_sql(f'"{KEY}"', "inc", RECORD_COLUMN_LIST)})
+SELECT {RECORD_COLUMN_LIST} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
+UNION ALL SELECT {RECORD_COLUMN_LIST} FROM delta"""
 
 
 
@@ -430,15 +433,15 @@ def _typed_flat() -> str:
 
 INITIAL_FULL_LOAD_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE},
 typed AS (SELECT {_typed_flat()} FROM flat WHERE reason IS NULL)
-{_newest(f'"{KEY}"', "typed", _COLS)}"""
+{newest_sql(f'"{KEY}"', "typed", RECORD_COLUMN_LIST)}"""
 
 END_TO_END_REFRESH_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE}, {_RUN_CURSORS},
 kept AS (SELECT f.* FROM flat f JOIN run_cursor cur ON cur.run_id = f.run_id
          WHERE f.reason IS NULL AND (cur.cursor IS NULL OR {_iso('f."lastModificationTime"')} > cur.cursor - INTERVAL 1 DAY)),
 typed AS (SELECT {_typed_flat()} FROM kept),
-delta AS ({_newest(f'"{KEY}"', "typed", _COLS)})
-SELECT {_COLS} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
-UNION ALL SELECT {_COLS} FROM delta"""
+delta AS ({newest_sql(f'"{KEY}"', "typed", RECORD_COLUMN_LIST)})
+SELECT {RECORD_COLUMN_LIST} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
+UNION ALL SELECT {RECORD_COLUMN_LIST} FROM delta"""
 
 _DUCK_TYPE = ("CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
               "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END")
