@@ -95,6 +95,7 @@ def _runs_df(spark, rows):
 
 
 def _page_rows(run_id, pages, total, start_id=0, probe=True, failed=()):
+    """Landed attempts made up for the test; offsets in ``failed`` land as a gateway error page."""
     rows, pid = [], start_id
     if probe:
         rows.append((pid, run_id, 0, 10, 1, 200, json.dumps({"result": {"totalCount": total, "items": []}})))

@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def test_parse_json_arrays_cases(spark):
+    # made up for the test: messages that are empty, NULL, not JSON, truncated or mixed
     rows = [
         (1, b"[]"), (2, None), (3, b"not json"), (4, b'[{"soDangKy":"a"'), (5, b'[{"soDangKy":"a"},5]'),
         (6, b'{"soDangKy":"a"}'), (7, b"[null]"), (8, b'[{"SoDangKy":"a"}]'), (9, b'[{"soDangKy":7,"x":1}]'),
