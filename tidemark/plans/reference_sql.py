@@ -190,7 +190,7 @@ FROM crawl_runs r LEFT JOIN ({_CURSORS}) c ON c.job_name = r.job_name"""
 
 def _keep_recent(item: str) -> str:
     v = _iso(_leaf(item, "lastModificationTime"))
-    return f"(cur.cursor IS NULL OR {v} > cur.cursor - INTERVAL 1 DAY)"
+    return f"(cur.cursor IS NULL OR {v} > cur.cursor - INTERVAL 24 HOUR)"
 
 
 _RUN_CURSORS = f"""run_cursor AS (
@@ -409,7 +409,7 @@ _CURSOR_OF_JOB = "(SELECT last_crawl_time FROM crawl_cursors WHERE job_name = 'r
 
 INCREMENTAL_FILTER_SQL = f"""SELECT {STAGING_COLUMN_LIST} FROM registration_staging
 WHERE "lastModificationTime" IS NOT NULL
-  AND ({_CURSOR_OF_JOB} IS NULL OR "lastModificationTime" > {_CURSOR_OF_JOB} - INTERVAL 1 DAY)"""
+  AND ({_CURSOR_OF_JOB} IS NULL OR "lastModificationTime" > {_CURSOR_OF_JOB} - INTERVAL 24 HOUR)"""
 
 INCREMENTAL_UPSERT_SQL = f"""WITH inc AS ({INCREMENTAL_FILTER_SQL}),
 delta AS ({newest_sql(f'"{KEY}"', "inc", RECORD_COLUMN_LIST)})
@@ -437,7 +437,7 @@ typed AS (SELECT {_typed_flat()} FROM flat WHERE reason IS NULL)
 
 END_TO_END_REFRESH_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE}, {_RUN_CURSORS},
 kept AS (SELECT f.* FROM flat f JOIN run_cursor cur ON cur.run_id = f.run_id
-         WHERE f.reason IS NULL AND (cur.cursor IS NULL OR {_iso('f."lastModificationTime"')} > cur.cursor - INTERVAL 1 DAY)),
+         WHERE f.reason IS NULL AND (cur.cursor IS NULL OR {_iso('f."lastModificationTime"')} > cur.cursor - INTERVAL 24 HOUR)),
 typed AS (SELECT {_typed_flat()} FROM kept),
 delta AS ({newest_sql(f'"{KEY}"', "typed", RECORD_COLUMN_LIST)})
 SELECT {RECORD_COLUMN_LIST} FROM registrations m WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d."{KEY}" = m."{KEY}")
