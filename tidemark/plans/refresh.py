@@ -37,7 +37,7 @@ def initial_load_rows(pages: DataFrame) -> DataFrame:
     return latest_per_key(valid_records(pages).select(*COLUMNS))
 
 
-def incremental_load(main: DataFrame, staging: DataFrame, cursor: dt.datetime | None,
+def incremental_load(main: DataFrame, staging: DataFrame, cursor: int | dt.datetime | None,
                      lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Main after one incremental load of the staged rows newer than ``cursor - lookback``."""
     return upsert(main, latest_per_key(incremental_filter(staging, cursor, lookback)))
