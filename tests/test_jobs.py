@@ -186,7 +186,7 @@ def test_newest_per_key_reduces_before_the_shuffle(spark):
 
 
 def test_drain_reads_main_in_place(spark):
-    from tidemark.operators.merge import upsert
+    from tidemark.operators.merge import upsert_aligned
     from tidemark.plans import refresh
     main, staging = _tables(spark, "inplace")
     refresh.load_table(spark, main, spark.read.parquet(f"{data_dir('sf0.001')}/registrations.parquet").select(*COLUMNS))
@@ -196,7 +196,7 @@ def test_drain_reads_main_in_place(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = upsert(spark.table(main), delta)._jdf.queryExecution().executedPlan().toString()
+        plan = upsert_aligned(spark.table(main), delta)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     join = plan[plan.index("SortMergeJoin"):]

@@ -56,3 +56,14 @@ def test_guarded_upsert_ignores_batch_boundaries(spark, rows, cut):
         if part:
             step = merge.upsert_only_if_newer(step, keyed.latest_per_key(spark.createDataFrame(part, schema)))
     assert sorted(at_once.collect()) == sorted(step.collect())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.one_of(st.none(), st.integers(0, 5)),
+                          st.sampled_from(["x", None])), max_size=10),
+       st.lists(st.sampled_from(["a", "b", "e", "f"]), max_size=4, unique=True))
+def test_aligned_upsert_equals_the_anti_join_form(spark, staged_rows, main_keys):
+    schema = record_schema()
+    main = spark.createDataFrame([_rec(k, _t(1), "m") for k in main_keys], schema)
+    delta = keyed.latest_per_key(spark.createDataFrame([_rec(k, _t(h), p) for k, h, p in staged_rows], schema))
+    assert sorted(merge.upsert_aligned(main, delta).collect()) == sorted(merge.upsert(main, delta).collect())
