@@ -158,3 +158,11 @@ def test_upsert_laws(spark, staged_rows, main_rows):
     assert sorted(once.collect()) == sorted(twice.collect())
     keys = [r["soDangKy"] for r in once.collect()]
     assert len(keys) == len(set(keys)) and None not in keys
+
+
+def test_expected_offsets_of_a_large_run(spark):
+    counts = spark.createDataFrame([(1, 1_000_050), (2, 409_500)], "run_id long, total_count long")
+    got = portal.expected_offsets(counts).groupBy("run_id").agg(
+        F.count("*").alias("n"), F.min("page_offset").alias("lo"), F.max("page_offset").alias("hi"),
+        F.countDistinct("page_offset").alias("d")).orderBy("run_id").collect()
+    assert [tuple(r) for r in got] == [(1, 10_002, 0, 1_000_100, 10_002), (2, 4_096, 0, 409_500, 4_096)]

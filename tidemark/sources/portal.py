@@ -53,14 +53,27 @@ def last_expected_offset(total_count: Column) -> Column:
     return F.floor((total_count + (DATA_PAGE_SIZE - 1)) / DATA_PAGE_SIZE) * DATA_PAGE_SIZE
 
 
+OFFSETS_PER_CHUNK = 4096
+
+
 def expected_offsets(counts: DataFrame) -> DataFrame:
-    """(run_id, page_offset) for every data page a run must read, from its count."""
+    """(run_id, page_offset) for every data page a run must read, from its count.
+
+    Offsets are generated in two steps, chunks of ``OFFSETS_PER_CHUNK`` pages first and then
+    the pages of each chunk, with the chunks spread over tasks in between, so a run with a huge
+    count is never expanded as one array in one task.
+    """
     last = last_expected_offset(F.col("total_count"))
-    return counts.where(last >= 0).select(
-        "run_id",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), last.cast("bigint"), F.lit(DATA_PAGE_SIZE).cast("bigint"))).alias(
-            "page_offset"
-        ),
+    pages = (last / DATA_PAGE_SIZE + 1).cast("bigint")
+    chunks = counts.where(last >= 0).select(
+        "run_id", pages.alias("_pages"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((pages - 1) / OFFSETS_PER_CHUNK).cast("bigint"))).alias("_chunk"),
+    ).repartition("run_id", "_chunk")
+    first = F.col("_chunk") * OFFSETS_PER_CHUNK
+    upto = F.least(first + OFFSETS_PER_CHUNK, F.col("_pages")) - 1
+    step = F.lit(DATA_PAGE_SIZE).cast("bigint")
+    return chunks.select(
+        "run_id", F.explode(F.sequence(first * DATA_PAGE_SIZE, upto * DATA_PAGE_SIZE, step)).alias("page_offset")
     )
 
 
