@@ -156,8 +156,11 @@ def test_stream_restart_after_crash_matches_uninterrupted_run(spark):
     with pytest.raises(Exception):
         run_to_end(start_staging_stream(stream, staging, checkpoint, before_batch=stop_in_batch))
     stream = topics.read_topic_stream(spark, "all_data", folder=folder, max_files_per_trigger=1)
-    run_to_end(start_staging_stream(stream, staging, checkpoint, before_batch=stop_in_batch))
+    previews = {}
+    run_to_end(start_staging_stream(stream, staging, checkpoint, before_batch=stop_in_batch,
+                                    preview=lambda b, row: previews.setdefault(b, row)))
     assert sorted(set(calls)) == [0, 1, 2, 3, 4] and calls.count(2) == 2
+    assert sorted(previews) == [2, 3, 4] and all(r is None or r[BATCH_ID] == b for b, r in previews.items())
     once = jobs.stream_topic_to_staging(spark, data_dir("sf0.01"))
     a = latest_per_key(spark.table(staging).select(*COLUMNS)).select(KEY, VERSION)
     b = latest_per_key(once.select(*COLUMNS)).select(KEY, VERSION)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,12 +62,14 @@ def start_staging_stream(
     processing_time: str | None = None,
     query_name: str | None = None,
     before_batch: Callable[[int], None] | None = None,
+    preview: Callable[[int, Row | None], None] | None = None,
 ) -> StreamingQuery:
     """Start the staging stream over a streaming DataFrame of topic messages.
 
     With ``available_now`` the run processes the whole backlog present at start and then stops
     by itself; otherwise it runs continuously on ``processing_time``.  ``before_batch`` is called
-    with each batch id before the batch is staged (for progress reporting).
+    with each batch id before the batch is staged (for progress reporting); ``preview`` gets each
+    batch id with one staged row of it (None for an empty batch), read back after the write.
     """
     spark = messages.sparkSession
 
@@ -75,6 +77,9 @@ def start_staging_stream(
         if before_batch is not None:
             before_batch(batch_id)
         stage_batch(spark, batch, batch_id, staging, rejects)
+        if preview is not None:
+            rows = spark.table(staging).where(F.col(BATCH_ID) == F.lit(int(batch_id))).limit(1).collect()
+            preview(batch_id, rows[0] if rows else None)
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
