@@ -56,6 +56,7 @@ JOBS = {
     "create_tables": jobs.create_tables_report,
     "crawl_rejects": jobs.crawl_rejects,
     "stream_rejects": jobs.stream_rejects,
+    "stream_batch_report": jobs.stream_batch_report,
 }
 
 SQL = by_query()

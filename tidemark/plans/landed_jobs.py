@@ -285,6 +285,22 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(rejects).drop("batch_id")
 
 
+def stream_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the staging stream over the landed topic; per micro-batch, the rows it staged, the
+    distinct keys among them and the records it rejected for a NULL key: batch_id, n_staged,
+    n_keys, n_rejected."""
+    _, _, staging, rejects = new_ingest_tables(spark, "stream_report")
+    work = workspace.new_folder(spark, "stream-report")
+    run_to_end(start_staging_stream(_landed_topic_stream(spark, tables_dir), staging, f"{work}/checkpoint", rejects))
+    staged = spark.table(staging).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_staged"), F.countDistinct(KEY).alias("n_keys"))
+    rejected = spark.table(rejects).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejected"))
+    zero = F.lit(0).cast("bigint")
+    return staged.join(rejected, "batch_id", "full_outer").select(
+        "batch_id", F.coalesce("n_staged", zero).alias("n_staged"), F.coalesce("n_keys", zero).alias("n_keys"),
+        F.coalesce("n_rejected", zero).alias("n_rejected"))
+
+
 def stream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A bounded staging run over the whole backlog, then a second bounded run on the same
     checkpoint, which finds nothing new; return staging."""

@@ -335,6 +335,13 @@ STREAM_REJECTS_SQL = f"""WITH {_MSG_CTE}
 SELECT msg_offset, pos, {", ".join((f'{_int(_wire("rec", c))} AS "{c}"' if c in INT_COLUMNS else col) for c, col in zip(COLUMNS, _expanded_cols('rec')))}
 FROM elements WHERE {_wire('rec', KEY)} IS NULL"""
 
+# The landed topic is one file, so the staging stream takes it as a single micro-batch, id 0.
+STREAM_BATCH_REPORT_SQL = f"""WITH {_MSG_CTE}
+SELECT CAST(0 AS BIGINT) AS batch_id,
+  count(DISTINCT {_wire('rec', KEY)}) AS n_staged, count(DISTINCT {_wire('rec', KEY)}) AS n_keys,
+  count(*) FILTER (WHERE {_wire('rec', KEY)} IS NULL) AS n_rejected
+FROM elements HAVING count(*) > 0"""
+
 PUBLISH_MESSAGES_SQL = "SELECT value FROM topic_messages WHERE topic = 'all_data'"
 
 STREAM_SOURCE_SQL = "SELECT msg_offset, msg_partition, msg_ts, value FROM topic_messages WHERE topic = 'all_data'"
