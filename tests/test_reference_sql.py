@@ -57,6 +57,7 @@ JOBS = {
     "crawl_rejects": jobs.crawl_rejects,
     "stream_rejects": jobs.stream_rejects,
     "stream_batch_report": jobs.stream_batch_report,
+    "crawl_fetch_report": jobs.crawl_fetch_report,
 }
 
 SQL = by_query()

@@ -138,6 +138,11 @@ def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "crawl_cursors"))
 
 
+def crawl_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: requests landed, failed responses, first and last fetch and the seconds between."""
+    return crawl_job.fetch_report(_pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"))
+
+
 # ---- cursors ------------------------------------------------------------------------------
 
 def run_cursor_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def _reason(item: str) -> str:
 # Page attempts judged good or not, run counts, expected offsets and the chosen attempts.
 PAGES_CTE = """
 attempts AS (
-  SELECT page_id, run_id, page_offset, page_size, attempt, http_status, body,
+  SELECT page_id, run_id, page_offset, page_size, attempt, fetched_at, http_status, body,
          CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS doc
   FROM portal_pages
 ),
@@ -182,6 +182,14 @@ SELECT page_id, run_id, page_offset, page_size, attempt,
        WHEN doc IS NULL THEN 'unparseable' ELSE 'no_result' END AS problem
 FROM judged WHERE NOT good"""
 
+CRAWL_FETCH_REPORT_SQL = f"""WITH {PAGES_CTE},
+per_run AS (SELECT run_id, count(*) AS n_requests, count(*) FILTER (WHERE NOT good) AS n_failed,
+                   min(fetched_at) AS first_fetch_at, max(fetched_at) AS last_fetch_at FROM judged GROUP BY run_id)
+SELECT r.run_id, r.job_name, r.state, coalesce(p.n_requests, 0) AS n_requests, coalesce(p.n_failed, 0) AS n_failed,
+  p.first_fetch_at, p.last_fetch_at,
+  CAST(epoch_us(p.last_fetch_at) - epoch_us(p.first_fetch_at) AS DOUBLE) / 1000000.0 AS fetch_seconds
+FROM crawl_runs r LEFT JOIN per_run p USING (run_id)"""
+
 _CURSORS = "SELECT job_name, last_crawl_time FROM crawl_cursors"
 
 CURSOR_LOOKUP_SQL = f"""SELECT r.run_id, r.job_name, c.last_crawl_time
