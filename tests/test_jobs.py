@@ -242,3 +242,11 @@ def test_continuous_stream_stages_each_arrival_once(spark):
     a = latest_per_key(staged.select(*COLUMNS)).select(KEY, VERSION)
     b = latest_per_key(once.select(*COLUMNS)).select(KEY, VERSION)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_packing_reshapes_each_page_in_place(spark):
+    plan = jobs.page_messages(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    # items are filtered and encoded with higher-order functions on the page row: no explode,
+    # and the only grouping is the per-run count probe
+    assert "Generate" not in plan
+    assert plan.count("Aggregate") <= 2
