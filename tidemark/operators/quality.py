@@ -50,13 +50,15 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
 def repeated_messages(messages: DataFrame) -> DataFrame:
     """(first_offset, last_offset, n_copies) per message value landed at two or more offsets.
 
-    Values are grouped by their SHA-256 digest and length instead of the bytes themselves, so the
-    shuffle moves a few dozen bytes per message rather than the messages.
+    Values are grouped by their SHA-256 digest, an independent 64-bit hash and their length
+    instead of the bytes themselves, so the shuffle moves a few dozen bytes per message rather
+    than the messages; two different values would have to collide in both hashes at once.
     """
     records = decode_records("value")
     candidates = messages.where(F.col("value").isNotNull() & (F.size(records) > 0))
     return (
-        candidates.groupBy(F.sha2(F.col("value"), 256).alias("_digest"), F.length("value").alias("_len"))
+        candidates.groupBy(F.sha2(F.col("value"), 256).alias("_digest"), F.xxhash64("value").alias("_hash"),
+                           F.length("value").alias("_len"))
         .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
              F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
