@@ -166,3 +166,15 @@ def test_expected_offsets_of_a_large_run(spark):
         F.count("*").alias("n"), F.min("page_offset").alias("lo"), F.max("page_offset").alias("hi"),
         F.countDistinct("page_offset").alias("d")).orderBy("run_id").collect()
     assert [tuple(r) for r in got] == [(1, 10_002, 0, 1_000_100, 10_002), (2, 4_096, 0, 409_500, 4_096)]
+
+
+def test_batch_summary_tells_near_repeats_apart(spark):
+    from tidemark.operators.quality import staging_batch_summary
+    from tidemark.records import staging_schema
+    t = dt.datetime(2025, 7, 1, 1, 0, 0, 1, tzinfo=UTC)
+    base = _rec("k", t, "x")
+    micro = _rec("k", t + dt.timedelta(microseconds=1), "x")
+    empty = _rec("k", t, "")
+    rows = [base + (1,), base + (1,), micro + (1,), empty + (1,), _rec("k", t, None) + (1,), _rec("k", None, "x") + (1,)]
+    got = staging_batch_summary(spark.createDataFrame(rows, staging_schema())).collect()[0]
+    assert (got["n_rows"], got["n_keys"], got["n_repeated"], got["n_null_versions"]) == (6, 1, 1, 1)

@@ -11,6 +11,11 @@ from tidemark.sources.portal import parse_body
 from tidemark.records import BATCH_ID, INT_COLUMNS, KEY, STAGING_COLUMNS, VERSION
 
 
+# Row text for hashing: every field present (NULL as null) and instants to the microsecond, so
+# two rows have the same text exactly when all their values are equal.
+ROW_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def key_violations(df: DataFrame, table_name: str, key: str = KEY) -> DataFrame:
     """(table_name, key, n_rows) for key values that are NULL or held by more than one row.
 
@@ -96,9 +101,14 @@ def staging_batch_summary(staging: DataFrame) -> DataFrame:
     """Per batch: rows, distinct keys, exact repeats, NULL versions and the version range.
 
     Three aggregates, each smaller than the last: distinct rows (exact repeats collapse in the
-    partial aggregate), then (batch, key) groups, then batches.
+    partial aggregate), then (batch, key) groups, then batches.  Distinct rows are grouped by
+    batch, key, version and two independent hashes of the whole row rather than by all 30
+    columns, so the first shuffle moves a few dozen bytes per row instead of the rows.
     """
-    rows = staging.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    row_text = F.to_json(F.struct(*STAGING_COLUMNS), ROW_JSON_OPTIONS)
+    rows = staging.groupBy(
+        BATCH_ID, KEY, VERSION, F.sha2(row_text, 256).alias("_digest"), F.xxhash64(*STAGING_COLUMNS).alias("_hash")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = rows.groupBy(BATCH_ID, KEY).agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
