@@ -7,9 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, token_counts, token_files
+from tidemark.llm import decontaminate, jaccard_join, packing, token_counts, token_files, url_rules, vector_join
 from tidemark.workspace import new_folder
 
+#: Host, path and verdict of each URL rule.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -36,3 +44,23 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     placed = packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
     return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def similar_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return vector_join.similar_vectors(_table(spark, tables, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every crawled URL."""
+    return url_rules.judge_urls(_table(spark, tables, "pages"), URL_RULES)
+
+
+def benchmark_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark passage, with the passage, its place and its edits."""
+    return decontaminate.find_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, tables, "documents"), width=4, percent=85)
