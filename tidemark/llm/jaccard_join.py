@@ -7,6 +7,9 @@ fixed order, two similar sets must share several of the first ones.  Counts are
 blocks, pairs below the bound that follows from their sizes are discarded, and the rest are
 compared whole.
 
+The order is by hash at first, which rules out most sets, and then by rarity, so that passages
+shared by many unlike documents hardly enter the product.  Any order gives the same groups.
+
 Only connected groups are asked for, so a first product pairs each set with one well-connected set
 per column, and a second one pairs only sets that are still in different groups.  Large groups of
 near copies thus cost a number of pairs in proportion to their size.
@@ -23,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.groups import ranges, whole_groups
+from tidemark.llm.hashtable import HashTable
 from tidemark.llm.pretokens import chunks
 from tidemark.llm.shingles import shingle_sets
 from tidemark.workspace import new_folder
 
+COMMON = 4
 _PAIRS = "a long, b long, a_size int, b_size int, times int"
 
 
@@ -46,26 +51,61 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 
 def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size and fingerprint of each text's set; its first shingles go with the first text that has the set in a task."""
+    """Size and fingerprint of each text's set; its first shingles go with the first text that has the set in a task.
+
+    Rows without a size list the shingles that COMMON or more of a task's sets share, with their counts.
+    """
+
+    def common(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, times = np.unique(np.concatenate(held), return_counts=True)
+        often = times >= COMMON
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([shingles[often].tobytes()]), pa.array([times[often].astype(np.int64).tobytes()])],
+            names=["doc_id", "size", "set", "first", "times"],
+        )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        held: list[np.ndarray] = []
         for batch in batches:
             for start, texts in chunks(batch.column(1).to_pylist()):
                 found = shingle_sets(texts, width)
                 prints = [_fingerprint(s) for s in found]
                 first = []
                 for one, key in zip(found, prints):
-                    first.append(None if key in seen or not len(one) else one[: _first(len(one), percent)].tobytes())
+                    new = key not in seen and len(one)
+                    first.append(one[: _first(len(one), percent)].tobytes() if new else None)
+                    if new:
+                        held.append(one)
                     seen.add(key)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).slice(start, len(texts)), "size": pa.array(map(len, found), pa.int32()),
-                    "set": pa.array(prints, pa.int64()), "first": pa.array(first, pa.binary()),
+                    "set": pa.array(prints, pa.int64()), "first": pa.array(first, pa.binary()), "times": pa.nulls(len(texts), pa.binary()),
                 })
+                if sum(map(len, held)) > 4_000_000:
+                    yield common(held)
+                    held = []
+        if held:
+            yield common(held)
 
     return sets
 
 
+def _common(sets: DataFrame, most: int = 1 << 18) -> HashTable:
+    """How often the most common shingles occur, from the tasks' own counts."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shingles, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                yield pa.record_batch({"shingle": np.frombuffer(shingles, np.int64), "times": np.frombuffer(times, np.int64)})
+
+    found = sets.where("size is null").select("first", "times").mapInArrow(listed, "shingle long, times long")
+    found = found.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(most).toPandas()
+    table = HashTable(10)
+    table.add(found["shingle"].to_numpy(np.int64).view(np.uint64), found["times"].to_numpy(np.int64))
+    return table
+
+
 def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each set and first shingle."""
     for batch in batches:
@@ -154,38 +194,42 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     folder = new_folder(spark, "similar-groups")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(_sets(width, percent), "doc_id long, size int, set long, first binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    (
-        sets.where("first is not null").select("set", "size", "first")
-        .mapInArrow(_columns, "shingle long, set long, size int")
-        .repartition("shingle").sortWithinPartitions("shingle", "set")
-        .mapInArrow(_in_company, "shingle long, set long, size int")
-        .write.parquet(f"{folder}/columns")
-    )
-    columns = spark.read.parquet(f"{folder}/columns")
+    schema = "doc_id long, size int, set long, first binary, times binary"
+    docs.mapInArrow(_sets(width, percent), schema).write.parquet(f"{folder}/sets")
+    made = spark.read.parquet(f"{folder}/sets")
+    sets = made.where("size is not null").drop("times")
+    common = spark.sparkContext.broadcast(_common(made))
 
     def least(size: Column) -> Column:
         return F.floor(F.ceil(size * percent / 100) * (100 - percent) / 300) + 1
 
-    likely = columns.groupBy("set", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least(F.col("size")))
-    likely = likely.select("set", (F.col("shared") / F.col("size")).alias("rank")).checkpoint()
-    columns = columns.join(likely, "set").checkpoint()
+    def in_company(firsts: DataFrame) -> DataFrame:
+        entered = firsts.select("set", "size", "first").mapInArrow(_columns, "shingle long, set long, size int")
+        return entered.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_in_company, "shingle long, set long, size int")
+
+    def likely(columns: DataFrame) -> DataFrame:
+        shared = columns.groupBy("set", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least(F.col("size")))
+        return shared.select("set", (F.col("shared") / F.col("size")).alias("rank"))
 
     one_each = sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
-    wanted = one_each.join(likely, "set", "left_semi").select("first_id").distinct()
+    wanted = likely(in_company(sets.where("first is not null"))).join(one_each, "set").select("first_id").distinct()
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in chunks(batch.column(1).to_pylist()):
-                found = shingle_sets(part, width)
+                found = [s for s in shingle_sets(part, width) if len(s)]
+                first = [s[np.argsort(common.value.get(s), kind="stable")[: _first(len(s), percent)]] for s in found]
                 yield pa.record_batch({
-                    "set": pa.array([_fingerprint(s) for s in found], pa.int64()), "all": pa.array([s.tobytes() for s in found], pa.binary()),
+                    "set": pa.array([_fingerprint(s) for s in found], pa.int64()), "size": pa.array(map(len, found), pa.int32()),
+                    "first": pa.array([s.tobytes() for s in first], pa.binary()), "all": pa.array([s.tobytes() for s in found], pa.binary()),
                 })
 
-    texts.mapInArrow(whole, "set long, all binary").dropDuplicates(["set"]).write.parquet(f"{folder}/whole")
+    texts.mapInArrow(whole, "set long, size int, first binary, all binary").write.parquet(f"{folder}/whole")
     incidence = spark.read.parquet(f"{folder}/whole")
+    columns = in_company(incidence).checkpoint()
+    columns = columns.join(likely(columns), "set").checkpoint()
+    incidence = incidence.select("set", "all")
 
     def links(pairs: DataFrame) -> DataFrame:
         counted = pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("times").alias("times"))

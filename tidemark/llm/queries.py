@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, jaccard_join, packing, token_counts, token_files, url_rules, vector_join
+from tidemark.llm import decontaminate, jaccard_join, language_id, licences, packing, quality, token_counts, token_files, url_rules, vector_join
 from tidemark.workspace import new_folder
 
 #: Host, path and verdict of each URL rule.
@@ -64,3 +64,24 @@ def benchmark_copies(spark: SparkSession, tables: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
     return jaccard_join.similar_groups(_table(spark, tables, "documents"), width=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document; documents with crc32(doc_id) mod 5 = 0 are never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, _table(spark, tables, "labels"), ~held_out)
+    return scored.select("row.doc_id", "score", "predicted").select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; documents with crc32(doc_id) mod 4 = 2 are never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify_languages(docs, ~held_out)
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence families whose notices stand in each document."""
+    return licences.find_licences(_table(spark, tables, "documents"))

@@ -16,11 +16,11 @@ _GAP[[0x20, *range(0x09, 0x0E)]] = True
 _WORD = 0x9E3779B97F4A7C15
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word (A-Z in lower case, split at white space) and the number of words per text."""
+def word_hashes(texts: Sequence[str], gaps: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word (A-Z in lower case, split at white space or at the bytes that `gaps` marks) and the number of words per text."""
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    gap = _GAP[data]
+    gap = gaps[data]
     edges = np.flatnonzero(np.diff(gap, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     limits = np.cumsum([len(t) + 1 for t in raw])
