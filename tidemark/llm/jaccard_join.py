@@ -32,6 +32,7 @@ from tidemark.llm.shingles import shingle_sets
 from tidemark.workspace import new_folder
 
 COMMON = 4
+BROADCAST_ROWS = 1 << 20
 _PAIRS = "a long, b long, a_size int, b_size int, times int"
 
 
@@ -211,9 +212,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         shared = columns.groupBy("set", "size").agg(F.count("*").alias("shared")).where(F.col("shared") >= least(F.col("size")))
         return shared.select("set", (F.col("shared") / F.col("size")).alias("rank"))
 
+    def small(ids: DataFrame) -> DataFrame:
+        """Sent to every task if few enough, else left to a shuffled join."""
+        return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
     one_each = sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
-    wanted = likely(in_company(sets.where("first is not null"))).join(one_each, "set").select("first_id").distinct()
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
+    wanted = likely(in_company(sets.where("first is not null"))).join(one_each, "set").select("first_id").distinct().checkpoint()
+    texts = docs.join(small(wanted), docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,8 +233,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     texts.mapInArrow(whole, "set long, size int, first binary, all binary").write.parquet(f"{folder}/whole")
     incidence = spark.read.parquet(f"{folder}/whole")
     columns = in_company(incidence).checkpoint()
-    columns = columns.join(likely(columns), "set").checkpoint()
-    incidence = incidence.select("set", "all")
+    ranked = likely(columns).checkpoint()
+    columns = columns.join(small(ranked), "set").checkpoint()
+    incidence = incidence.select("set", "all").join(small(ranked.select("set")), "set", "left_semi")
 
     def links(pairs: DataFrame) -> DataFrame:
         counted = pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("times").alias("times"))
