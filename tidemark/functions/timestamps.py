@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted grammar: date, optional time with optional fraction, optional zone designator.
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2}:\d{2})(\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2}:\d{2})(\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?\z"
 # The canonical form every accepted text is rewritten to before parsing.
 CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

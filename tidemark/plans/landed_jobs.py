@@ -250,7 +250,11 @@ def republish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------------
 
 def _landed_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.read_topic_stream(spark, TOPIC, folder=tables_dir, file_glob="topic_messages.parquet")
+    """The landed topic as a stream, whether it is one file or a folder of files."""
+    landed = f"{tables_dir}/topic_messages.parquet"
+    if any(f.endswith("/topic_messages.parquet") for f in spark.read.parquet(landed).inputFiles()):
+        return topics.read_topic_stream(spark, TOPIC, folder=tables_dir, file_glob="topic_messages.parquet")
+    return topics.read_topic_stream(spark, TOPIC, folder=landed)
 
 
 def stream_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
