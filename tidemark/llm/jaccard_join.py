@@ -237,24 +237,39 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     columns = columns.join(small(ranked), "set").checkpoint()
     incidence = incidence.select("set", "all").join(small(ranked.select("set")), "set", "left_semi")
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def unentered(size: Column) -> Column:
+        """How many shingles a set of this size keeps out of the product."""
+        similar = F.ceil(size * percent / 100)
+        return F.greatest(F.lit(0), similar - F.floor(size * (100 - percent) / 300) - 1)
+
+    def links(pairs: DataFrame, complete: bool) -> DataFrame:
+        """Pairs that are similar; `complete` says that `times` counts every first shingle that a pair shares.
+
+        Of two sets, one has its last first shingle earlier in the order.  All that they share up to there
+        is counted then, and what they share beyond it is no more than that set keeps out of the product.
+        """
         counted = pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("times").alias("times"))
-        bound = least(F.greatest("a_size", "b_size"))
+        enough = F.col("times") >= least(F.greatest("a_size", "b_size"))
+        if complete:
+            most = F.col("times") + F.greatest(unentered(F.col("a_size")), unentered(F.col("b_size")))
+            enough &= most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
         return (
-            counted.where(F.col("times") >= bound).select("a", "b")
+            counted.where(enough).select("a", "b")
             .join(incidence.toDF("a", "a_all"), "a").join(incidence.toDF("b", "b_all"), "b")
             .mapInArrow(_compare(percent), "a long, b long").checkpoint()
         )
 
     near = links(
         columns.repartition("shingle").sortWithinPartitions("shingle", F.desc("rank"), "set")
-        .select("shingle", "set", "size").mapInArrow(_with_leader(percent), _PAIRS)
+        .select("shingle", "set", "size").mapInArrow(_with_leader(percent), _PAIRS),
+        complete=False,
     )
     joined = connected_components(near).withColumnRenamed("id", "set")
     rest = links(
         columns.join(joined, "set", "left").select("shingle", "set", "size", F.coalesce("component", "set").alias("component"))
         .repartition("shingle").sortWithinPartitions("shingle", "component", "set")
-        .mapInArrow(_across(percent), _PAIRS)
+        .mapInArrow(_across(percent), _PAIRS),
+        complete=True,
     )
     if not rest.isEmpty():
         joined = connected_components(near.unionAll(rest)).withColumnRenamed("id", "set")
