@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import iso_instant, lenient_int
+from tidemark.functions.json_text import numbers_as_text
 from tidemark.operators.items import flat_struct, is_valid
 from tidemark.records import COLUMNS, INT_COLUMNS, TIME_COLUMNS, wire_text_schema
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def pack_items(items: Column, keep: Callable[[Column], Column] | None = None) -> Column:
@@ -38,9 +40,20 @@ def pack_json_arrays(chosen: DataFrame, keep: Callable[[Column], Column] | None
 def decode_records(value: Column | str) -> Column:
     """The message's records as an array of text structs, or NULL when the value does not decode
     (NULL, not JSON, truncated, or an element that is neither an object nor null).  A bare
-    object reads as a one-element array."""
+    object reads as a one-element array.
+
+    The text is read as the only element of an array around it, so text after the message's own
+    end, or a second array, makes it invalid instead of being ignored."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), T.ArrayType(wire_text_schema()))
+    text = v.cast("string")
+    around = F.concat(F.lit("["), numbers_as_text(text), F.lit("]"))
+    records = T.ArrayType(wire_text_schema())
+
+    def only(parsed: Column) -> Column:
+        return F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 1), F.lit(0))
+
+    bare = only(F.from_json(around, records, STRICT_JSON))
+    return F.when(text.rlike(r"^\s*\{"), bare).otherwise(F.get(only(F.from_json(around, T.ArrayType(records), STRICT_JSON)), F.lit(0)))
 
 
 def parse_json_arrays(messages: DataFrame) -> DataFrame:

@@ -96,10 +96,9 @@ def item_schema() -> T.StructType:
 
 
 def page_schema() -> T.StructType:
-    """A portal response: ``{"result": {"totalCount": N, "items": [item, ...]}, ...}``."""
+    """The items of a portal response: ``{"result": {"items": [item, ...]}, ...}``."""
     return T.StructType([
         T.StructField("result", T.StructType([
-            T.StructField("totalCount", T.LongType()),
             T.StructField("items", T.ArrayType(item_schema())),
         ])),
     ])

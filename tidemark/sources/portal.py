@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_text import numbers_as_text
 from tidemark.records import page_schema
 
 DATA_PAGE_SIZE = 100
@@ -19,19 +20,20 @@ PROBE_PAGE_SIZE = 10
 
 
 def parse_body(body: Column | str) -> Column:
-    """The response document: ``result.totalCount`` and ``result.items`` (NULL when absent)."""
+    """The response document with its ``result.items`` (NULL when absent); numbers keep their literal text."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, page_schema())
+    return F.from_json(numbers_as_text(b), page_schema())
 
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
-    """Attach the parsed response ``doc`` and ``good``: status 200 with a ``result.items`` array.
+    """Attach the parsed response ``doc`` and ``good``: status 200 with a ``result.items`` array; for
+    count probes also ``reported_count``, the response's ``result.totalCount``.
 
     A body that is not a JSON object (HTML, truncated text, a bare array) parses to a document
     without ``result``, so it is never good.
     """
-    doc = parse_body("body")
-    return pages.withColumn("doc", doc).withColumn(
+    count = F.from_json(F.when(F.col("page_size") == PROBE_PAGE_SIZE, F.col("body")), "result struct<totalCount: bigint>")
+    return pages.withColumn("doc", parse_body("body")).withColumn("reported_count", count["result"]["totalCount"]).withColumn(
         "good",
         F.coalesce((F.col("http_status") == 200) & F.col("doc.result.items").isNotNull(), F.lit(False)),
     )
@@ -44,7 +46,7 @@ def run_counts(attempts: DataFrame) -> DataFrame:
     """
     probes = attempts.where((F.col("page_size") == PROBE_PAGE_SIZE) & F.col("good"))
     return probes.groupBy("run_id").agg(
-        F.min_by(F.col("doc.result.totalCount"), F.struct("attempt", "page_id")).alias("total_count")
+        F.min_by(F.col("reported_count"), F.struct("attempt", "page_id")).alias("total_count")
     ).where(F.col("total_count").isNotNull())
 
 
