@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["portal_pages", "crawl_runs", "crawl_cursors", "topic_messages", "registration_staging", "registrations"]
+TABLES = ["portal_pages", "crawl_runs", "crawl_cursors", "topic_messages", "registration_staging", "registrations",
+          "crawl_history", "publish_log", "drain_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
