@@ -42,14 +42,14 @@ def malformed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def malformed_messages(messages: DataFrame) -> DataFrame:
-    """(msg_offset, msg_ts, problem) for messages that yield no records for a reason other than
-    being empty: null_value or unparseable."""
+def malformed_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """(msg_offset, msg_ts, problem, and the columns ``more``) for messages that yield no records for
+    a reason other than being empty: null_value or unparseable."""
     problem = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(decode_records("value").isNull(), F.lit("unparseable"))
     )
-    return messages.select("msg_offset", "msg_ts", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return messages.select("msg_offset", "msg_ts", problem.alias("problem"), *more).where(F.col("problem").isNotNull())
 
 
 def repeated_messages(messages: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ cast the ids, send records with a NULL key to the rejects table, keep the newest
 of the batch, and write it as partition ``batch_id`` of staging.  Both writes replace their
 batch partition, so when Spark re-runs a batch after a failure the partly written attempt is
 replaced whole.  The checkpoint keeps the processed offsets and batch ids, so a restart neither
-skips nor repeats messages; keep one checkpoint per staging table, because batch ids restart
-with a new checkpoint.
+skips nor repeats messages; a stream with a new checkpoint takes ids above all that were used.
+Messages that do not decode go to a table of their own.
 
 There is no watermark or state store: a key's versions are reconciled later, by the drain.
 Deduplicating the stream itself by key would suppress every later update to that key.
@@ -15,6 +15,7 @@ Deduplicating the stream itself by key would suppress every later update to that
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.keyed import latest_per_key_per_batch
 from tidemark.operators.messages import typed_records
+from tidemark.operators.quality import malformed_messages
 from tidemark.records import BATCH_ID, COLUMNS, KEY
+from tidemark.tables.catalog import first_batch_id
 from tidemark.tables.staging import append_batch, overwrite_partition
 
 REJECT_COLUMNS = ["msg_offset", "pos"] + COLUMNS
@@ -39,8 +42,22 @@ def create_rejects_table(spark: SparkSession, name: str) -> None:
     )
 
 
-def stage_batch(spark: SparkSession, messages: DataFrame, batch_id: int, staging: str, rejects: str | None) -> None:
+MALFORMED_COLUMNS = ["msg_offset", "msg_ts", "problem", "value"]
+
+
+def create_malformed_table(spark: SparkSession, name: str) -> None:
+    """A table for messages that do not decode, with their bytes."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (`msg_offset` BIGINT, `msg_ts` TIMESTAMP, `problem` STRING, `value` BINARY, "
+        f"`{BATCH_ID}` BIGINT) USING parquet PARTITIONED BY (`{BATCH_ID}`)"
+    )
+
+
+def stage_batch(spark: SparkSession, messages: DataFrame, batch_id: int, staging: str, rejects: str | None,
+                malformed: str | None = None) -> None:
     """Stage one micro-batch of raw messages under ``batch_id``."""
+    if malformed is not None:
+        overwrite_partition(malformed_messages(messages, "value"), malformed, BATCH_ID, batch_id, MALFORMED_COLUMNS)
     records = typed_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects is not None:
@@ -63,6 +80,7 @@ def start_staging_stream(
     query_name: str | None = None,
     before_batch: Callable[[int], None] | None = None,
     preview: Callable[[int, Row | None], None] | None = None,
+    malformed: str | None = None,
 ) -> StreamingQuery:
     """Start the staging stream over a streaming DataFrame of topic messages.
 
@@ -70,13 +88,16 @@ def start_staging_stream(
     by itself; otherwise it runs continuously on ``processing_time``.  ``before_batch`` is called
     with each batch id before the batch is staged (for progress reporting); ``preview`` gets each
     batch id with one staged row of it (None for an empty batch), read back after the write.
+    Records with a NULL key go to the table ``rejects``, messages that do not decode to ``malformed``.
     """
     spark = messages.sparkSession
+    started: Future[int] = Future()
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def each_batch(batch: DataFrame, number: int) -> None:
+        batch_id = started.result() + number
         if before_batch is not None:
             before_batch(batch_id)
-        stage_batch(spark, batch, batch_id, staging, rejects)
+        stage_batch(spark, batch, batch_id, staging, rejects, malformed)
         if preview is not None:
             rows = spark.table(staging).where(F.col(BATCH_ID) == F.lit(int(batch_id))).limit(1).collect()
             preview(batch_id, rows[0] if rows else None)
@@ -88,7 +109,13 @@ def start_staging_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    try:
+        started.set_result(first_batch_id(spark, staging, str(query.id), [t for t in (rejects, malformed) if t]))
+    except Exception as failure:
+        started.set_exception(failure)
+        raise
+    return query
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -7,6 +7,8 @@ partitioned by it, so a batch is written, replaced and dropped as one partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,6 +61,15 @@ def table_location(spark: SparkSession, table: str) -> str:
     return _describe(spark, table)["Location"]
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def set_properties(spark: SparkSession, table: str, values: dict[str, str]) -> None:
+    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+
+
 def _names(text: str) -> list[str]:
     return [n.strip().strip("`") for n in text.strip("[]").split(",") if n.strip()]
 
@@ -88,8 +99,28 @@ def batch_ids(spark: SparkSession, staging: str) -> list[int]:
     return sorted(ids)
 
 
+LAST_DROPPED, STREAM, STREAM_START = "last_dropped_batch", "stream", "stream_first_batch"
+
+
+def first_batch_id(spark: SparkSession, staging: str, stream: str, rejects: Sequence[str] = ()) -> int:
+    """The staging batch id of the first micro-batch of ``stream``, the id that its checkpoint keeps.
+
+    A stream with a new checkpoint counts from 0 again, so it starts above every id that staging or
+    its ``rejects`` tables hold or that was dropped from staging.  One stream at a time may write.
+    """
+    known = table_properties(spark, staging)
+    if known.get(STREAM) == stream:
+        return int(known[STREAM_START])
+    used = [int(known.get(LAST_DROPPED, -1))] + [b for t in (staging, *rejects) for b in batch_ids(spark, t)[-1:]]
+    set_properties(spark, staging, {STREAM: stream, STREAM_START: str(max(used) + 1)})
+    return max(used) + 1
+
+
 def drop_batches(spark: SparkSession, staging: str, ids: list[int], chunk: int = 500) -> None:
-    """Drop exactly these batch partitions from staging."""
+    """Drop exactly these batch partitions from staging, noting the highest id so that none is used again."""
+    if ids:
+        last = int(table_properties(spark, staging).get(LAST_DROPPED, -1))
+        set_properties(spark, staging, {LAST_DROPPED: str(max(last, *ids))})
     for start in range(0, len(ids), chunk):
         specs = ", ".join(f"PARTITION (`{BATCH_ID}` = {int(b)})" for b in ids[start:start + chunk])
         spark.sql(f"ALTER TABLE {staging} DROP IF EXISTS {specs}")
