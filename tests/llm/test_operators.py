@@ -62,6 +62,27 @@ def test_similar_groups_link_near_copies_only(spark, docs):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_groups_match_brute_force_around_the_bound(spark):
+    rng = random.Random(5)
+    texts = []
+    for i in range(90):
+        words = [f"w{k}" for k in range(150)]
+        for place in rng.sample(range(150), rng.choice([0, 2, 4, 5, 6, 9])):
+            words[place] = rng.choice(["x", f"e{i}"])
+        texts.append(words[: rng.choice([150, 150, 140])])
+    sets = [{tuple(t[k : k + 4]) for k in range(len(t) - 3)} for t in texts]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if 100 * len(one & sets[b]) >= 85 * len(one | sets[b]):
+                low, high = sorted([group[a], group[b]])
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 5
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.component_id, r.n_shingles) for r in jaccard_join.similar_groups(rows, width=4, percent=85).collect()}
+    assert got == {i: (g, len(sets[i])) for i, g in enumerate(group)}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))

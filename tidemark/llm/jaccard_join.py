@@ -13,6 +13,10 @@ shared by many unlike documents hardly enter the product.  Any order gives the s
 Only connected groups are asked for, so a first product pairs each set with one well-connected set
 per column, and a second one pairs only sets that are still in different groups.  Large groups of
 near copies thus cost a number of pairs in proportion to their size.
+
+Each set carries a sketch of 256 bits, the parities of its shingles' counts in as many buckets.  Two
+sets differ in at least as many shingles as their sketches differ in bits, so copies that lie just
+below the similarity bound are told apart before their pairs are counted.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from tidemark.workspace import new_folder
 
 COMMON = 4
 BROADCAST_ROWS = 1 << 20
+_SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 _PAIRS = "a long, b long, a_size int, b_size int, times int"
 
 
@@ -51,6 +56,11 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mixed ^ (mixed >> np.uint64(29))).view(np.int64)) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each of 256 buckets, as four integers."""
+    return np.packbits(np.bincount((shingles >> np.uint64(8)).astype(np.uint8), minlength=256) % 2 == 1).view(np.int64)
+
+
 def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Size and fingerprint of each text's set; its first shingles go with the first text that has the set in a task.
 
@@ -132,12 +142,16 @@ def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shingle": shingle[keep], "set": key[keep], "size": size[keep]})
 
 
-def _count(a: np.ndarray, b: np.ndarray, size: dict[str, np.ndarray], percent: int) -> pa.RecordBatch:
-    """Pairs of row numbers as pairs of sets (smaller key first) with how often they occur, if their sizes allow a link."""
-    key, sizes = size["set"], size["size"]
+def _count(a: np.ndarray, b: np.ndarray, rows: dict[str, np.ndarray], percent: int) -> pa.RecordBatch:
+    """Pairs of row numbers as pairs of sets (smaller key first) with how often they occur, if their sizes and sketches allow a link."""
+    key, sizes = rows["set"], rows["size"]
     small, large = np.minimum(sizes[a], sizes[b]).astype(np.int64), np.maximum(sizes[a], sizes[b])
     fits = (100 * small >= percent * large.astype(np.int64)) & (key[a] != key[b])
     a, b = a[fits], b[fits]
+    differ = sum(np.bitwise_count((rows[n][a] ^ rows[n][b]).view(np.uint64)).astype(np.int64) for n in _SKETCH)
+    total = sizes[a].astype(np.int64) + sizes[b]
+    fits = (total - differ) * (100 + percent) >= 2 * percent * total
+    a, b = a[fits], b[fits]
     a, b = np.where(key[a] < key[b], a, b), np.where(key[a] < key[b], b, a)
     order = np.lexsort((key[b], key[a]))
     a, b = a[order], b[order]
@@ -224,16 +238,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         for batch in batches:
             for _, part in chunks(batch.column(1).to_pylist()):
                 found = [s for s in shingle_sets(part, width) if len(s)]
+                sketches = np.array([_sketch(s) for s in found], np.int64).reshape(-1, len(_SKETCH))
                 first = [s[np.argsort(common.value.get(s), kind="stable")[: _first(len(s), percent)]] for s in found]
                 yield pa.record_batch({
                     "set": pa.array([_fingerprint(s) for s in found], pa.int64()), "size": pa.array(map(len, found), pa.int32()),
                     "first": pa.array([s.tobytes() for s in first], pa.binary()), "all": pa.array([s.tobytes() for s in found], pa.binary()),
+                    **dict(zip(_SKETCH, map(pa.array, sketches.T.copy()))),
                 })
 
-    texts.mapInArrow(whole, "set long, size int, first binary, all binary").write.parquet(f"{folder}/whole")
+    texts.mapInArrow(whole, f"set long, size int, first binary, all binary, {' long, '.join(_SKETCH)} long").write.parquet(f"{folder}/whole")
     incidence = spark.read.parquet(f"{folder}/whole")
     columns = in_company(incidence).checkpoint()
-    ranked = likely(columns).checkpoint()
+    ranked = likely(columns).join(incidence.select("set", *_SKETCH).dropDuplicates(["set"]), "set").checkpoint()
     columns = columns.join(small(ranked), "set").checkpoint()
     incidence = incidence.select("set", "all").join(small(ranked.select("set")), "set", "left_semi")
 
@@ -261,12 +277,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     near = links(
         columns.repartition("shingle").sortWithinPartitions("shingle", F.desc("rank"), "set")
-        .select("shingle", "set", "size").mapInArrow(_with_leader(percent), _PAIRS),
+        .select("shingle", "set", "size", *_SKETCH).mapInArrow(_with_leader(percent), _PAIRS),
         complete=False,
     )
     joined = connected_components(near).withColumnRenamed("id", "set")
     rest = links(
-        columns.join(joined, "set", "left").select("shingle", "set", "size", F.coalesce("component", "set").alias("component"))
+        columns.join(joined, "set", "left").select("shingle", "set", "size", *_SKETCH, F.coalesce("component", "set").alias("component"))
         .repartition("shingle").sortWithinPartitions("shingle", "component", "set")
         .mapInArrow(_across(percent), _PAIRS),
         complete=True,
