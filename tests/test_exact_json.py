@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_text import numbers_as_text
+from tidemark.operators.items import active_items, reject_reason
 from tidemark.operators.messages import decode_records
-from tidemark.sources.portal import parse_body
+from tidemark.sources.portal import item_texts, paged_scan, parse_items
 
 MESSAGES = [
     ('[{"soDangKy": 1.10, "idThuoc": 1e3}, null]', [("1.10", "1e3"), None]),
@@ -31,10 +32,23 @@ def test_message_decodes_whole_or_not_at_all(spark, text, expected):
 
 def test_items_keep_number_text(spark):
     body = '{"result": {"totalCount": 2, "items": [{"id": 12.0, "soDangKy": "x 1.50"}]}}'
-    item = spark.createDataFrame([(body,)], "body string").select(parse_body("body").alias("d")).first()["d"]["result"]["items"][0]
+    item = spark.createDataFrame([(body,)], "body string").select(parse_items(item_texts("body")).alias("items")).first()["items"][0]
     assert (item["id"], item["soDangKy"]) == ("12.0", "x 1.50")
 
 
+def test_odd_elements_spoil_no_other_item_of_their_page(spark):
+    body = '{"result": {"totalCount": 1, "items": [5, {"id": 1.0, "soDangKy": "k", "kichHoat": true}, null, "x", [{"id": 2}], {"id": 3, "kichHoat": "true"}]}}'
+    rows = [(1, 1, 0, 10, 1, 200, body), (2, 1, 0, 100, 1, 200, body), (3, 1, 100, 100, 1, 200, '{"result": {"items": 7}}')]
+    pages = spark.createDataFrame(rows, "page_id long, run_id long, page_offset long, page_size int, attempt int, http_status int, body string")
+    chosen = paged_scan(pages)
+    assert [(r.page_offset, r.body) for r in chosen.collect()] == [(0, body)]
+    found = chosen.select(F.explode(parse_items(item_texts("body"))).alias("item")).select(
+        F.col("item").isNull().alias("none"), "item.id", reject_reason(F.col("item")).alias("reason")).collect()
+    assert [(r.none, r.id) for r in found] == [(False, None), (False, "1.0"), (True, None), (False, None), (False, None), (False, "3")]
+    assert {r.reason for r in found} == {"missing_object"}
+    assert [(r.pos, r.soDangKy) for r in active_items(chosen).collect()] == [(1, "k")]
+
+
 def test_very_long_strings(spark):
     got = spark.range(1).select(numbers_as_text(F.concat(F.lit('["'), F.repeat(F.lit('a1\\"'), 500_000), F.lit('", 7]'))).alias("t")).first()["t"]
     assert got.endswith('", "7"]') and len(got) == 2_000_009

@@ -13,6 +13,7 @@ from tidemark.functions import full_address, iso_instant
 from tidemark.records import (
     ACTIVE_FLAG, ADDRESS, COUNTRY, FULL_ADDRESS, KEY, NESTED_OBJECTS, RECORD_FIELDS, VERSION, active_flag_schema,
 )
+from tidemark.sources.portal import item_texts, parse_items
 
 REASONS = ("missing_object", "null_address", "bad_version", "null_key")
 
@@ -87,9 +88,9 @@ def active_items(chosen_pages: DataFrame) -> DataFrame:
 
     The flag is read as a JSON boolean, so ``"true"`` as a string, numbers and NULL never pass.
     """
-    doc = F.from_json("body", active_flag_schema())
+    items = parse_items(item_texts("body"), active_flag_schema())
     return (
-        chosen_pages.select("run_id", "page_offset", F.posexplode(doc["result"]["items"]).alias("pos", "item"))
+        chosen_pages.select("run_id", "page_offset", F.posexplode(items).alias("pos", "item"))
         .where(F.col("item")[ACTIVE_FLAG] == F.lit(True))
         .select("run_id", "page_offset", "pos", F.col("item")[KEY].alias(KEY))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import lenient_int
 from tidemark.operators.messages import decode_records
-from tidemark.sources.portal import parse_body
+from tidemark.sources.portal import item_texts
 from tidemark.records import BATCH_ID, INT_COLUMNS, KEY, STAGING_COLUMNS, VERSION
 
 
@@ -30,7 +30,7 @@ def key_violations(df: DataFrame, table_name: str, key: str = KEY) -> DataFrame:
 def malformed_pages(pages: DataFrame) -> DataFrame:
     """Landed attempts that are not usable responses, with the first problem that applies:
     http_error, unparseable (NULL body, not a JSON object) or no_result (no result.items array)."""
-    items_ok = parse_body("body")["result"]["items"].isNotNull()
+    items_ok = item_texts("body").isNotNull()
     problem = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
         .when(items_ok, F.lit(None).cast("string"))

@@ -82,9 +82,7 @@ judged AS (
   SELECT *,
     coalesce(http_status = 200, false)
       AND coalesce(json_type(doc, '$.result') = 'OBJECT', false)
-      AND coalesce(json_type(doc, '$.result.items') = 'ARRAY', false)
-      AND coalesce(list_bool_and(list_transform(json_type(doc, '$.result.items[*]'),
-                                                lambda t: t IN ('OBJECT', 'NULL'))), true) AS good
+      AND coalesce(json_type(doc, '$.result.items') = 'ARRAY', false) AS good
   FROM attempts
 ),
 probe AS (

@@ -95,22 +95,6 @@ def item_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def page_schema() -> T.StructType:
-    """The items of a portal response: ``{"result": {"items": [item, ...]}, ...}``."""
-    return T.StructType([
-        T.StructField("result", T.StructType([
-            T.StructField("items", T.ArrayType(item_schema())),
-        ])),
-    ])
-
-
 def active_flag_schema() -> T.StructType:
-    """A response read only for each item's active flag as a JSON boolean, plus its key."""
-    return T.StructType([
-        T.StructField("result", T.StructType([
-            T.StructField("items", T.ArrayType(T.StructType([
-                T.StructField(ACTIVE_FLAG, T.BooleanType()),
-                T.StructField(KEY, T.StringType()),
-            ]))),
-        ])),
-    ])
+    """An item read only for its active flag as a JSON boolean, plus its key."""
+    return T.StructType([T.StructField(ACTIVE_FLAG, T.BooleanType()), T.StructField(KEY, T.StringType())])

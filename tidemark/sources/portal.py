@@ -11,31 +11,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.json_text import numbers_as_text
-from tidemark.records import page_schema
+from tidemark.records import item_schema
 
 DATA_PAGE_SIZE = 100
 PROBE_PAGE_SIZE = 10
 
 
-def parse_body(body: Column | str) -> Column:
-    """The response document with its ``result.items`` (NULL when absent); numbers keep their literal text."""
+def item_texts(body: Column | str) -> Column:
+    """The JSON text of each element of a response's ``result.items``; NULL when that is not an array."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(numbers_as_text(b), page_schema())
+    return F.from_json(numbers_as_text(b), "result struct<items: array<string>>")["result"]["items"]
+
+
+def parse_items(texts: Column | str, schema: T.StructType | None = None) -> Column:
+    """The items behind ``item_texts``; numbers keep their literal text.
+
+    Each element is read by itself: one that is not an object becomes an item without any field,
+    and a JSON null stays NULL.
+    """
+    def item(text: Column) -> Column:
+        return F.from_json(F.when(text.isNull() | text.startswith("{"), text).otherwise("{}"), schema or item_schema())
+
+    return F.transform(texts, item)
 
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
-    """Attach the parsed response ``doc`` and ``good``: status 200 with a ``result.items`` array; for
+    """Attach the response's ``item_texts`` and ``good``: status 200 with a ``result.items`` array; for
     count probes also ``reported_count``, the response's ``result.totalCount``.
 
-    A body that is not a JSON object (HTML, truncated text, a bare array) parses to a document
-    without ``result``, so it is never good.
+    A body that is not a JSON object (HTML, truncated text, a bare array) has no
+    ``result``, so it is never good.
     """
     count = F.from_json(F.when(F.col("page_size") == PROBE_PAGE_SIZE, F.col("body")), "result struct<totalCount: bigint>")
-    return pages.withColumn("doc", parse_body("body")).withColumn("reported_count", count["result"]["totalCount"]).withColumn(
+    return pages.withColumn("item_texts", item_texts("body")).withColumn("reported_count", count["result"]["totalCount"]).withColumn(
         "good",
-        F.coalesce((F.col("http_status") == 200) & F.col("doc.result.items").isNotNull(), F.lit(False)),
+        F.coalesce((F.col("http_status") == 200) & F.col("item_texts").isNotNull(), F.lit(False)),
     )
 
 
@@ -106,10 +119,10 @@ def paged_scan(pages: DataFrame) -> DataFrame:
 
 
 def chosen_documents(pages: DataFrame) -> DataFrame:
-    """The chosen page of every expected offset with its parsed document and the run's count."""
+    """The chosen page of every expected offset with its items and the run's count."""
     attempts = with_parsed_body(pages.select("page_id", "run_id", "page_offset", "page_size", "attempt", "http_status", "body"))
     chosen = choose_pages(attempts, run_counts(attempts))
-    return chosen.select("run_id", "page_offset", "total_count", F.col("doc.result.items").alias("items"))
+    return chosen.select("run_id", "page_offset", "total_count", parse_items("item_texts").alias("items"))
 
 
 def page_unwrap(chosen: DataFrame) -> DataFrame:
