@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark import workspace
 from tidemark.functions.json_text import numbers_as_text
-from tidemark.operators.items import active_items, reject_reason
+from tidemark.operators.items import active_items, reject_reason, write_split
 from tidemark.operators.messages import decode_records
 from tidemark.sources.portal import item_texts, paged_scan, parse_items
 
@@ -49,6 +50,18 @@ def test_odd_elements_spoil_no_other_item_of_their_page(spark):
     assert [(r.pos, r.soDangKy) for r in active_items(chosen).collect()] == [(1, "k")]
 
 
+def test_valid_and_rejected_items_are_written_apart(spark):
+    # Made-up items: the second lacks its nested objects.
+    objects = '"congTyDangKy": {}, "thongTinDangKyThuoc": {}, "thongTinRutSoDangKy": {}, "thongTinThuocCoBan": {}'
+    good = '{"soDangKy": "k", "lastModificationTime": "2025-07-18T09:30:00Z", "congTySanXuat": {"diaChiSanXuat": "a", "nuocSanXuat": "b"}, %s}' % objects
+    rows = spark.createDataFrame([(1, 0, 0, [good]), (1, 0, 1, ['{"soDangKy": "r"}'])], "run_id long, page_offset long, pos int, texts array<string>")
+    folder = workspace.new_folder(spark, "split")
+    written = write_split(rows.select("run_id", "page_offset", "pos", parse_items("texts")[0].alias("item")), folder)
+    assert sorted((r.pos, r.reason) for r in written.collect()) == [(0, None), (1, "missing_object")]
+    for outcome, key in (("valid", "k"), ("rejected", "r")):
+        assert [r.item.soDangKy for r in spark.read.parquet(f"{folder}/outcome={outcome}").collect()] == [key]
+
+
 def test_very_long_strings(spark):
     got = spark.range(1).select(numbers_as_text(F.concat(F.lit('["'), F.repeat(F.lit('a1\\"'), 500_000), F.lit('", 7]'))).alias("t")).first()["t"]
     assert got.endswith('", "7"]') and len(got) == 2_000_009

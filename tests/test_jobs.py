@@ -250,3 +250,8 @@ def test_packing_reshapes_each_page_in_place(spark):
     # and the only grouping is the per-run count probe
     assert "Generate" not in plan
     assert plan.count("Aggregate") <= 2
+
+
+def test_incremental_load_reads_staging_once(spark):
+    plan = jobs.incremental_upsert(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert plan.size() == 2

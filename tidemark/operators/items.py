@@ -83,6 +83,15 @@ def split_invalid(unwrapped: DataFrame) -> DataFrame:
     )
 
 
+def write_split(unwrapped: DataFrame, folder: str) -> DataFrame:
+    """Write valid items to ``outcome=valid`` and the others, with their reason, to
+    ``outcome=rejected`` under ``folder`` in one pass; return both as written."""
+    judged = unwrapped.withColumn("reason", reject_reason(F.col("item"))).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
+    judged.write.partitionBy("outcome").parquet(folder)
+    return judged.sparkSession.read.schema(judged.schema).parquet(folder)
+
+
 def active_items(chosen_pages: DataFrame) -> DataFrame:
     """Items of chosen pages whose active flag is JSON ``true`` (run_id, page_offset, pos, key).
 

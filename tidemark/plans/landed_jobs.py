@@ -96,8 +96,9 @@ def active_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every item with its reject reason, NULL when valid."""
-    return items.split_invalid(_unwrapped(spark, tables_dir))
+    """Write valid and rejected items apart, and list every item with its reject reason, NULL when valid."""
+    written = items.write_split(_unwrapped(spark, tables_dir), workspace.new_folder(spark, "split-items"))
+    return written.select("run_id", "page_offset", "pos", F.col("item")[KEY].alias(KEY), "reason")
 
 
 def full_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +384,7 @@ def _delta(spark: SparkSession, d: str) -> DataFrame:
 
 def upsert_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main with the newest staged row per key upserted."""
-    return merge.upsert(_main(spark, tables_dir).select(*COLUMNS), _delta(spark, tables_dir))
+    return merge.upsert_aligned(_main(spark, tables_dir).select(*COLUMNS), _delta(spark, tables_dir))
 
 
 def upsert_staged_if_newer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,11 +442,12 @@ def create_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load into an empty main table with no cursors; return main."""
+    """First load of every listed run into an empty main table with no cursors; return main."""
     db, main, staging, _ = new_ingest_tables(spark, "initial")
     cursors = f"`{db}`.crawl_cursors"
     catalog.create_cursor_table(spark, cursors)
-    pages, runs = _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs")
+    runs = read_table(spark, tables_dir, "crawl_runs")
+    pages = _pages(spark, tables_dir).join(runs, "run_id", "left_semi")
     publish(spark, main, catalog.align_to_buckets(spark, main, refresh.initial_load_rows(pages)), merged=[], key=KEY)
     done = crawl_job.complete_runs(runs, portal.pending_pages(runs, pages))
     publish(spark, cursors, incremental.advance_cursors(spark.table(cursors), done), merged=[], key="job_name")
@@ -462,7 +464,7 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic_folder = f"{work}/topic"
     crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"), cursors,
                     work, TOPIC, topic_folder=topic_folder)
-    stream = topics.read_topic_stream(spark, TOPIC, folder=topic_folder, max_files_per_trigger=1)
+    stream = topics.read_topic_stream(spark, TOPIC, folder=topic_folder, max_files_per_trigger=1000)
     run_to_end(start_staging_stream(stream, staging, f"{work}/checkpoint", rejects))
     drain(spark, main, staging)
     return spark.table(main)

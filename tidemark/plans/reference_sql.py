@@ -445,7 +445,7 @@ def _typed_flat() -> str:
 
 
 INITIAL_FULL_LOAD_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE},
-typed AS (SELECT {_typed_flat()} FROM flat WHERE reason IS NULL)
+typed AS (SELECT {_typed_flat()} FROM flat WHERE reason IS NULL AND run_id IN (SELECT run_id FROM crawl_runs))
 {newest_sql(f'"{KEY}"', "typed", RECORD_COLUMN_LIST)}"""
 
 END_TO_END_REFRESH_SQL = f"""WITH {PAGES_CTE}, {FLAT_CTE}, {_RUN_CURSORS},

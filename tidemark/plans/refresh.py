@@ -12,7 +12,7 @@ from tidemark.functions import iso_instant, lenient_int
 from tidemark.operators.incremental import DEFAULT_LOOKBACK, incremental_filter
 from tidemark.operators.items import flat_fields, is_valid
 from tidemark.operators.keyed import latest_per_key
-from tidemark.operators.merge import upsert
+from tidemark.operators.merge import upsert_aligned
 from tidemark.records import COLUMNS, INT_COLUMNS, TIME_COLUMNS
 from tidemark.sources import portal
 from tidemark.tables.catalog import align_to_buckets
@@ -40,7 +40,7 @@ def initial_load_rows(pages: DataFrame) -> DataFrame:
 def incremental_load(main: DataFrame, staging: DataFrame, cursor: int | dt.datetime | None,
                      lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Main after one incremental load of the staged rows newer than ``cursor - lookback``."""
-    return upsert(main, latest_per_key(incremental_filter(staging, cursor, lookback)))
+    return upsert_aligned(main, latest_per_key(incremental_filter(staging, cursor, lookback)))
 
 
 def load_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
