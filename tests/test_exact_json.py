@@ -7,7 +7,7 @@ from tidemark import workspace
 from tidemark.functions.json_text import numbers_as_text
 from tidemark.operators.items import active_items, reject_reason, write_split
 from tidemark.operators.messages import decode_records
-from tidemark.sources.portal import item_texts, paged_scan, parse_items
+from tidemark.sources.portal import chosen_documents, item_texts, paged_scan, parse_items
 
 MESSAGES = [
     ('[{"soDangKy": 1.10, "idThuoc": 1e3}, null]', [("1.10", "1e3"), None]),
@@ -43,6 +43,7 @@ def test_odd_elements_spoil_no_other_item_of_their_page(spark):
     pages = spark.createDataFrame(rows, "page_id long, run_id long, page_offset long, page_size int, attempt int, http_status int, body string")
     chosen = paged_scan(pages)
     assert [(r.page_offset, r.body) for r in chosen.collect()] == [(0, body)]
+    assert chosen_documents(pages.withColumn("body", F.when(F.col("page_size") == 100, F.replace("body", F.lit('nt": 1'), F.lit('nt": 9'))).otherwise(F.col("body")))).first()["total_count"] == 9
     found = chosen.select(F.explode(parse_items(item_texts("body"))).alias("item")).select(
         F.col("item").isNull().alias("none"), "item.id", reject_reason(F.col("item")).alias("reason")).collect()
     assert [(r.none, r.id) for r in found] == [(False, None), (False, "1.0"), (True, None), (False, None), (False, None), (False, "3")]

@@ -109,7 +109,9 @@ chosen AS (
   ) WHERE rn2 = 1
 ),
 unwrapped AS (
-  SELECT c.run_id, c.page_offset, c.total_count, CAST(i.pos AS INTEGER) AS pos,
+  SELECT c.run_id, c.page_offset, CAST(i.pos AS INTEGER) AS pos,
+         CASE WHEN json_type(c.doc, '$.result.totalCount') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(c.doc, '$.result.totalCount') AS BIGINT) END AS total_count,
          json_extract(c.doc, '$.result.items[' || i.pos || ']') AS item
   FROM chosen c, LATERAL (SELECT unnest(range(CAST(json_array_length(c.doc, '$.result.items') AS BIGINT))) AS pos) i
 )

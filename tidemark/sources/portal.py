@@ -20,6 +20,11 @@ DATA_PAGE_SIZE = 100
 PROBE_PAGE_SIZE = 10
 
 
+def total_count(body: Column) -> Column:
+    """The ``result.totalCount`` that a response reports."""
+    return F.from_json(body, "result struct<totalCount: bigint>")["result"]["totalCount"]
+
+
 def item_texts(body: Column | str) -> Column:
     """The JSON text of each element of a response's ``result.items``; NULL when that is not an array."""
     b = F.col(body) if isinstance(body, str) else body
@@ -45,8 +50,9 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
     A body that is not a JSON object (HTML, truncated text, a bare array) has no
     ``result``, so it is never good.
     """
-    count = F.from_json(F.when(F.col("page_size") == PROBE_PAGE_SIZE, F.col("body")), "result struct<totalCount: bigint>")
-    return pages.withColumn("item_texts", item_texts("body")).withColumn("reported_count", count["result"]["totalCount"]).withColumn(
+    return pages.withColumn("item_texts", item_texts("body")).withColumn(
+        "reported_count", total_count(F.when(F.col("page_size") == PROBE_PAGE_SIZE, F.col("body")))
+    ).withColumn(
         "good",
         F.coalesce((F.col("http_status") == 200) & F.col("item_texts").isNotNull(), F.lit(False)),
     )
@@ -119,10 +125,10 @@ def paged_scan(pages: DataFrame) -> DataFrame:
 
 
 def chosen_documents(pages: DataFrame) -> DataFrame:
-    """The chosen page of every expected offset with its items and the run's count."""
+    """The chosen page of every expected offset with its items and the count that it reports itself."""
     attempts = with_parsed_body(pages.select("page_id", "run_id", "page_offset", "page_size", "attempt", "http_status", "body"))
     chosen = choose_pages(attempts, run_counts(attempts))
-    return chosen.select("run_id", "page_offset", "total_count", parse_items("item_texts").alias("items"))
+    return chosen.select("run_id", "page_offset", total_count(F.col("body")).alias("total_count"), parse_items("item_texts").alias("items"))
 
 
 def page_unwrap(chosen: DataFrame) -> DataFrame:
