@@ -117,6 +117,25 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in licences.find_licences(rows).collect() if r.licence != "unknown"} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_every_licence_of_a_text_is_found(spark):
+    # The Zephyr licence and the texts around the notices are made up for the test.
+    apart = "Released under the MIT License. " + "Rain fell on the old town. " * 40 + "Licensed under the Zephyr Data License."
+    header = (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        "in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
+        "either express or implied. See the License for the specific language governing permissions and limitations under the License."
+    )
+    texts = [
+        apart, "Licensed under the MIT License or the Apache License, Version 2.0.", header,
+        "Text: licensed under CC BY 4.0. Pictures: licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC 4.0",
+    ]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [
+        (0, "MIT"), (0, "unknown"), (1, "Apache-2.0"), (1, "MIT"), (2, "Apache-2.0"), (3, "CC-BY-4.0"), (3, "CC-BY-NC-4.0"), (4, "CC-BY-NC-4.0"),
+    ]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     gru, windows, marks = language_id.ByteGru(3, units=4, kind=np.float64), rng.integers(0, 9, (5, 7)).astype(np.uint8), np.array([0, 1, 2, 0, 1])

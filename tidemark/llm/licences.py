@@ -3,8 +3,8 @@
 A sparse logistic regression over words and word pairs labels every stretch of STRETCH
 words with a licence family, ``unknown`` (licence language of no known family) or no licence.  It
 is trained here on the templates set in sentences of the corpus, and its probabilities are
-calibrated on examples kept apart.  A family counts only if the stretch also holds most of one of
-its templates; otherwise the notice is reported as ``unknown``.
+calibrated on examples kept apart.  Every family counts of which the stretch holds most of a
+template; a notice of none is reported as ``unknown``.
 """
 
 from __future__ import annotations
@@ -30,10 +30,14 @@ TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
+        "software distributed under the License is distributed on an AS IS BASIS",
+        "See the License for the specific language governing permissions and limitations under the License",
     ],
     "GPL-3.0": [
         "licensed under the GNU General Public License, version 3",
         "redistribute it and/or modify it under the terms of the GNU General Public License",
+        "See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -89,17 +93,21 @@ class LicenceModel:
         start = (ends - counts)[owner] + step * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
         end = np.minimum(start + STRETCH, ends[owner])
         p = self.probabilities(total[end] - total[start])
+        accepted = np.flatnonzero(p[:, -1] < 0.5).tolist()
+        kinds = {k: self._families(features[start[k] + 1 : end[k], 1]) for k in accepted}
         best: dict[tuple[int, int], float] = {}
-        for k in np.flatnonzero(p[:, -1] < 0.5).tolist():
-            kind = int(p[k, :-1].argmax())
-            if kind < len(self.templates):
-                held = features[start[k] + 1 : end[k], 1]
-                if max(np.isin(t, held).mean() for t in self.templates[kind]) < CONFIRMED:
-                    kind = len(self.templates)
-            key = int(owner[k]), kind
-            best[key] = max(best.get(key, 0.0), float(1 - p[k, -1]))
-        known = {text for text, kind in best if kind < len(self.templates)}
-        return [(text, kind, p) for (text, kind), p in sorted(best.items()) if kind < len(self.templates) or text not in known]
+        for k in accepted:
+            if not kinds[k] and any(kinds.get(near) and owner[near] == owner[k] for near in (k - 1, k + 1)):
+                continue  # the edge of a notice that the overlapping stretch holds
+            for kind in kinds[k] or [len(self.templates)]:
+                key = int(owner[k]), kind
+                best[key] = max(best.get(key, 0.0), float(1 - p[k, -1]))
+        return [(text, kind, p) for (text, kind), p in sorted(best.items())]
+
+    def _families(self, pairs: np.ndarray) -> list[int]:
+        """Families with a template that the word pairs confirm by more than their share of another family's notice."""
+        held = [(kind, set(t[there].tolist())) for kind, family in enumerate(self.templates) for t in family if (there := np.isin(t, pairs)).mean() >= CONFIRMED]
+        return sorted({kind for kind, own in held if not any(own < other for k, other in held if k != kind)})
 
 
 def train(ordinary: list[str], examples: int = 6000, steps: int = 600, seed: int = 0) -> LicenceModel:
@@ -149,7 +157,8 @@ def train(ordinary: list[str], examples: int = 6000, steps: int = 600, seed: int
 def find_licences(docs: DataFrame, train_docs: int = 500) -> DataFrame:
     """Licence notices: doc_id, licence (a family or ``unknown``) and score, the probability of a notice.
 
-    One row for each row of `docs` and family found; ``unknown`` is given only without a family.
+    One row for each row of `docs` and family found.  ``unknown`` stands beside families if such a
+    notice lies apart from theirs, in a stretch of STRETCH words that overlaps none of theirs.
     Whole texts are read; null and empty texts hold nothing; other columns are ignored.  About
     `train_docs` documents lend the ordinary text to train on.
     """
