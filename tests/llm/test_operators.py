@@ -161,3 +161,15 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(r.lang_pred == ("und" if r.row.doc_id >= 900 else r.row.lang) for r in found)
     scored = quality.score_quality(docs.drop("quality"), docs, F.col("doc_id") < 200).where("row.doc_id between 200 and 299").collect()
     assert np.mean([r.predicted == int(r.row.doc_id % 3 > 0) for r in scored]) > 0.95
+
+
+def test_only_known_languages_are_kept(spark):
+    rng = np.random.default_rng(0)
+    noise = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(80))  # made up for the test
+    russian = "Старик медленно шёл по деревне, пока дети играли на улице, а солнце исчезало за домами. " * 5
+    columns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([(-1, noise, None), (-2, russian, None), (-3, "123 456", None)], columns.schema)
+    kept = {r.doc_id for r in language_id.keep_known_languages(columns.unionAll(odd)).select("doc_id").collect()}
+    clean = {r.doc_id for r in columns.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+    assert kept == clean
+    assert language_id.keep_known_languages(odd).count() == 3

@@ -131,37 +131,101 @@ def train(windows: np.ndarray, labels: np.ndarray, classes: int, steps: int = 50
     return model
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 4000, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns `keep` of every row of `docs`, in a struct `row`, with lang_pred and score.
+def strange_texts(texts: Sequence[str], seed: int = 0) -> list[str]:
+    """The texts with other letters, as examples of what is in none of their languages.
 
-    The network learns the values of `lang` from about `train_docs` rows where `learn_from` holds
-    and text and lang are not null, two windows of each; the prediction reads the whole text and
-    nothing else.  A text that is null or has no letter gets ``und`` and the score 0, as does every
-    text if there is nothing to learn from.  Repeated rows each give a row; other columns are ignored.
+    Letters are swapped one for one, or drawn anew at each place; from those of all texts or from another script.
     """
-    known = sample(docs.where(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")), F.col("doc_id"), train_docs)
+    rng, out = np.random.default_rng(seed), []
+    own = sorted({c for t in texts for c in t.lower() if c.isalpha()})
+    for text in texts:
+        pool = own
+        if rng.random() < 0.4:
+            first = int(rng.integers(0x250, 0xD700))
+            pool = [c for c in map(chr, range(first, first + 80)) if c.isalpha()] or own
+        letters = sorted({c for c in text.lower() if c.isalpha()})
+        if rng.random() < 0.3:
+            out.append("".join(pool[rng.integers(len(pool))] if c.isalpha() else c for c in text))
+            continue
+        swap = dict(zip(letters, rng.choice(pool, len(letters), replace=len(letters) > len(pool)).tolist()))
+        swap |= {c.upper(): new.upper() for c, new in swap.items() if c.upper() != c}
+        out.append("".join(swap.get(c, c) for c in text))
+    return out
+
+
+def _labelled(docs: DataFrame, learn_from: Column) -> DataFrame:
+    return docs.where(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+
+
+def _learn(labelled: DataFrame, train_docs: int, strange: bool = False) -> tuple[list[str], ByteGru | None]:
+    """The languages and a network for them, none without rows; strange: its last class stands for all other languages."""
+    known = sample(labelled, F.col("doc_id"), train_docs)
     place = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     found = known.select("lang", F.substring("text", F.lit(1), F.lit(WINDOW)).alias("first"), F.substring("text", place, F.lit(WINDOW)).alias("later")).toPandas()
     languages = sorted(found["lang"].unique())
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not languages:
-        return docs.select(F.struct(*keep).alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    pieces = [t.encode("utf-8", "surrogatepass")[:WINDOW].decode("utf-8", "ignore") for t in [*found["first"], *found["later"]]]
+        return [], None
+    pieces = [*found["first"], *found["later"]]
     labels = np.tile(np.searchsorted(languages, found["lang"].to_numpy()), 2)
-    model = docs.sparkSession.sparkContext.broadcast(train(byte_blocks(pieces, WINDOW)[0], labels, len(languages)))
+    if strange:
+        labels = np.concatenate([labels, np.full(len(pieces), len(languages))])
+        pieces += strange_texts(pieces)
+    pieces = [t.encode("utf-8", "surrogatepass")[:WINDOW].decode("utf-8", "ignore") for t in pieces]
+    return languages, train(byte_blocks(pieces, WINDOW)[0], labels, len(languages) + strange)
+
+
+def _predict(docs: DataFrame, languages: list[str], network: ByteGru, keep: Sequence[str]) -> DataFrame:
+    """row, lang_pred, score, and familiar: the probability that the text is in any of the languages."""
+    model = docs.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in chunks(batch.column(1).to_pylist(), 500_000):
-                p = model.value.document_probabilities(texts)
+                p = model.value.document_probabilities(texts)[:, : len(languages)]
                 ids, has = (batch.column(k).slice(start, len(texts)) for k in (0, 2))
                 has = has.to_numpy(zero_copy_only=False)
                 best = p.argmax(1)
                 yield pa.record_batch({
                     "row": ids, "lang_pred": pa.array([languages[k] if ok else "und" for k, ok in zip(best, has)], pa.string()),
-                    "score": np.where(has, np.clip(p.max(1), 0, 1), 0.0),
+                    "score": np.where(has, np.clip(p.max(1), 0, 1), 0.0), "familiar": np.where(has, np.clip(p.sum(1), 0, 1), 0.0),
                 })
 
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.struct(*keep).alias("row"), "text", letters.alias("letters"))
-    made = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    made = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("familiar", T.DoubleType())]
     return rows.mapInArrow(predict, T.StructType([rows.schema["row"], *made]))
+
+
+def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 4000, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of every row of `docs`, in a struct `row`, with lang_pred and score.
+
+    The network learns the values of `lang` from about `train_docs` rows where `learn_from` holds
+    and text and lang are not null, two windows of each; the prediction reads the whole text and
+    nothing else.  A text that is null or has no letter gets ``und`` and the score 0, as does every
+    text if there is nothing to learn from.  Repeated rows each give a row; other columns are ignored.
+    """
+    languages, network = _learn(_labelled(docs, learn_from), train_docs)
+    if network is None:
+        return docs.select(F.struct(*keep).alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    return _predict(docs, languages, network, keep).drop("familiar")
+
+
+def keep_known_languages(docs: DataFrame, train_docs: int = 4000, calibrate_docs: int = 1000) -> DataFrame:
+    """The rows of `docs` whose text is in a language that some row has as `lang`; all rows if none has one.
+
+    The network also learns texts with other letters, which stand for all other languages.  A text
+    goes if it has no letter, or if its probability of a known language is under half of what all
+    but 0.5 % of the labelled texts kept apart reach.  Texts shorter than a window say less, so their
+    bound is lower in proportion.  Languages spelled much like a known one stay.
+    """
+    apart = F.pmod(F.xxhash64("text", F.lit("apart")), F.lit(5)) == 0
+    languages, network = _learn(_labelled(docs, ~apart), train_docs, strange=True)
+    if network is None:
+        languages, network = _learn(_labelled(docs, F.lit(True)), train_docs, strange=True)
+    if network is None:
+        return docs
+    held = sample(_labelled(docs, apart), F.col("doc_id"), calibrate_docs)
+    reached = [r[0] for r in _predict(held, languages, network, ["doc_id"]).select("familiar").collect()]
+    bound = float(np.quantile(reached, 0.005)) / 2 if reached else 0.0
+    needed = F.least(F.lit(1.0), F.octet_length("row.text") / WINDOW) * bound
+    return _predict(docs, languages, network, docs.columns).where((F.col("lang_pred") != "und") & (F.col("familiar") >= needed)).select("row.*")
