@@ -111,6 +111,14 @@ def test_benchmark_copies_with_edits(spark, docs):
     assert decontaminate.drop_contaminated(docs, benchmark).count() == docs.count()
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "art is long"), (2, "What is the capital?"), (3, "yes")], "item_id long, text string")
+    rows = [(1, "The part is longer. Art is long, they say."), (2, "the part is longer"), (3, "Q: what is the capital?"), (4, "what is a capital?"), (5, "yes")]
+    found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.edits) for r in found) == [(1, 1, 20, 0), (3, 2, 3, 0)]
+    assert [r.item_id for r in decontaminate.unsearchable_passages(benchmark).collect()] == [3]
+
+
 def test_licence_notices(spark):
     texts = ["Some words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0", "the licence of the poet", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -3,11 +3,13 @@
 A copy with at most k edits still shares most of its character q-grams with the passage, all on
 nearby diagonals (place in the document minus place in the passage).  Shared q-grams are counted in
 overlapping diagonal bands; bands with at least length + 1 - q * (k + 1) of them are aligned, and
-the copy counts if its edit distance is within k.
+the copy counts if its edit distance is within k.  Passages under FUZZY characters are common enough
+as parts of other words that only exact copies between word boundaries count.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from tidemark.llm.hashtable import HashTable
 from tidemark.llm.pretokens import chunks
 
 Q = 9
-SHORTEST = 24
+FUZZY = 24
 _FILTER_BITS = 22
 
 
@@ -46,15 +48,16 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Q-gram index of benchmark passages; passages under SHORTEST characters are left out."""
+    """Q-gram index of benchmark passages; passages under Q characters are left out."""
 
     def __init__(self, ids: list[int], texts: list[str], edits: float):
-        kept = [(i, t) for i, t in zip(ids, texts) if len(t) >= SHORTEST]
+        kept = [(i, t) for i, t in zip(ids, texts) if len(t) >= Q]
         self.ids = np.array([i for i, _ in kept], np.int64)
         self.codes = _codes([t for _, t in kept]) if kept else np.zeros(0, np.uint32)
         self.length = np.array([len(t) for _, t in kept], np.int64)
         self.begin = np.cumsum(self.length + 1) - self.length - 1
         self.budget = np.minimum(self.length * edits, (self.length - Q) // Q).astype(np.int64)
+        self.budget[self.length < FUZZY] = 0
         self.needed = self.length + 1 - Q * (self.budget + 1)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.table = HashTable(4)
@@ -110,6 +113,15 @@ class Passages:
         pair, band, count = pair[likely], band[likely], count[likely]
         return pair // items, pair % items, band + low, count
 
+    @staticmethod
+    def _whole_words(codes: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether no word goes on across the start or the end of each stretch."""
+        def in_word(at: np.ndarray) -> np.ndarray:
+            return np.array([c < 0x110000 and chr(c).isalnum() for c in codes[np.clip(at, 0, len(codes) - 1)].tolist()], bool)
+
+        end = start + length
+        return ~(in_word(start - 1) & (start > 0) & in_word(start)) & ~(in_word(end - 1) & in_word(end))
+
     def _align(self, codes: np.ndarray, ends: np.ndarray, text: np.ndarray, item: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, ...]:
         """Edit distance of each passage to the best stretch of text on the 2 * (budget + 1) diagonals of its band."""
         best, where = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
@@ -137,6 +149,7 @@ class Passages:
             done[diagonals >= 2 * width[:, None]] = far
             best[rows], where[rows] = done.min(1), start + done.argmin(1)
         good = np.flatnonzero(best <= self.budget[item])
+        good = good[(self.length[item[good]] >= FUZZY) | self._whole_words(codes, where[good], self.length[item[good]])]
         good = good[np.lexsort((where[good], best[good], item[good], text[good]))]
         text, item, best, where = text[good], item[good], best[good], where[good]
         first = np.ones(len(good), bool)
@@ -145,16 +158,25 @@ class Passages:
         return text, item, np.maximum(where - (ends - np.diff(ends, prepend=0))[text], 0), best
 
 
+def unsearchable_passages(benchmark: DataFrame) -> DataFrame:
+    """The rows of `benchmark` whose text has under Q characters, too few to search for."""
+    return benchmark.where(F.length("text") < Q)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, most_chars: int = 1 << 26) -> DataFrame:
     """Documents that hold a copy of a benchmark passage: doc_id, item_id, start, edits.
 
     One row per row of `docs` and passage found; start is the copy's first character, give or take
     its edits.  `edits` is the edit budget as a share of the passage's length.  Letter case A-Z
-    is ignored.  Null and very short passages match nothing, null texts hold nothing.  Passages are
+    is ignored.  Passages under FUZZY characters must be copied exactly, between word boundaries.
+    Those of `unsearchable_passages` match nothing and are counted in a warning; nulls match nothing.  Passages are
     sent to every task; above `most_chars` characters they are searched for in several passes.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    chars, short = items.agg(F.sum(F.length("text")), F.count_if(F.length("text") < Q)).first()
+    if short:
+        logging.getLogger(__name__).warning("%d passages under %d characters are not searched for", short, Q)
+    chars = chars or 0
     passes = -(-chars // most_chars) or 1
     found = None
     for number in range(passes):
