@@ -119,6 +119,15 @@ def test_short_passages_are_found_as_whole_words(spark):
     assert [r.item_id for r in decontaminate.unsearchable_passages(benchmark).collect()] == [3]
 
 
+def test_copies_are_found_however_the_hits_are_cut(monkeypatch):
+    passage = "abcdefghijklmnopqrstuvwxyz0123456789,;:!"
+    copy = "".join("#" if i in (9, 19, 29) else c for i, c in enumerate(passage))  # as many edits as are allowed
+    index = decontaminate.Passages([1], [passage], 0.08)
+    for hits in (1, 2, 3, 4, 100):
+        monkeypatch.setattr(decontaminate, "_HITS", hits)
+        assert [x.tolist() for x in index.find(["-- " + copy + " --"])] == [[0], [0], [3], [3]]
+
+
 def test_licence_notices(spark):
     texts = ["Some words.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0", "the licence of the poet", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

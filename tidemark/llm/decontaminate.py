@@ -24,6 +24,7 @@ from tidemark.llm.pretokens import chunks
 Q = 9
 FUZZY = 24
 _FILTER_BITS = 22
+_HITS = 4_000_000
 
 
 def _codes(texts: list[str]) -> np.ndarray:
@@ -88,16 +89,21 @@ class Passages:
             return none
         ends = np.cumsum([len(t) + 1 for t in texts])
         regions = []
-        step = max(1, int(4_000_000 // self.times[entry].mean()))
+        step = max(1, int(_HITS // self.times[entry].mean()))
         for low in range(0, len(at), step):  # bounds memory where q-grams are common
-            regions.append(self._bands(at[low : low + step], entry[low : low + step], ends))
+            regions.append(self._bands(at[low : low + step], entry[low : low + step], ends, low > 0, low + step < len(at)))
         text, item, band, count = (np.concatenate(x) for x in zip(*regions))
         _, first, group = np.unique(np.stack([text, item, band]), axis=1, return_index=True, return_inverse=True)
         total = np.bincount(group.ravel(), count)
         keep = first[total >= self.needed[item[first]]]
         return self._align(codes, ends, text[keep], item[keep], band[keep])
 
-    def _bands(self, at: np.ndarray, entry: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _bands(self, at: np.ndarray, entry: np.ndarray, ends: np.ndarray, before: bool, after: bool) -> tuple[np.ndarray, ...]:
+        """Text, passage, diagonal band and count of shared q-grams; before, after: more of them lie on that side.
+
+        Bands with a single q-gram are left out, unless a copy there could reach across a side with more.
+        """
+        first, last = at[0], at[-1]
         times = self.times[entry]
         slot = np.repeat(self.first[entry] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.owner[slot]
@@ -110,6 +116,10 @@ class Passages:
         keys, count = np.unique(np.concatenate([key, key - 1]), return_counts=True)
         pair, band = np.divmod(keys, span)
         likely = count >= np.minimum(self.needed[pair % items], 2)
+        if before or after:
+            reach = self.length[item] + self.budget[item]
+            cut = key[(before & (at - reach <= first)) | (after & (at + reach >= last))]
+            likely |= np.isin(keys, np.concatenate([cut, cut - 1]))
         pair, band, count = pair[likely], band[likely], count[likely]
         return pair // items, pair % items, band + low, count
 
