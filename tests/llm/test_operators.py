@@ -190,3 +190,9 @@ def test_only_known_languages_are_kept(spark):
     clean = {r.doc_id for r in columns.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
     assert kept == clean
     assert language_id.keep_known_languages(odd).count() == 3
+
+
+def test_rare_languages_are_sampled(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id = 7, 'rare', 'common') as lang")
+    counts = {r["lang"]: r["count"] for r in language_id.sample_languages(rows, 100).groupBy("lang").count().collect()}
+    assert counts["rare"] == 1 and 60 <= counts["common"] <= 120

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,11 +157,21 @@ def _labelled(docs: DataFrame, learn_from: Column) -> DataFrame:
     return docs.where(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
 
 
+def sample_languages(labelled: DataFrame, most: int) -> DataFrame:
+    """About `most` rows of each `lang` (never over 1.2 times as many), chosen by hash; all rows of one that has fewer."""
+    counts = labelled.groupBy("lang").count().where(F.col("count") > most).collect()
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
+    shares = [F.lit(x) for lang, count in counts for x in (lang, int(1_000_000 * most / count) + 1)]
+    chosen = labelled.where(place < F.coalesce(F.create_map(*shares)[F.col("lang")], F.lit(1_000_000))) if shares else labelled
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(place))
+    return chosen.withColumn("nth", order).where(F.col("nth") <= most * 6 // 5).drop("nth")
+
+
 def _learn(labelled: DataFrame, train_docs: int, strange: bool = False) -> tuple[list[str], ByteGru | None]:
     """The languages and a network for them, none without rows; strange: its last class stands for all other languages."""
-    known = sample(labelled, F.col("doc_id"), train_docs)
     place = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    found = known.select("lang", F.substring("text", F.lit(1), F.lit(WINDOW)).alias("first"), F.substring("text", place, F.lit(WINDOW)).alias("later")).toPandas()
+    cut = labelled.select("doc_id", "lang", F.substring("text", F.lit(1), F.lit(WINDOW)).alias("first"), F.substring("text", place, F.lit(WINDOW)).alias("later"))
+    found = sample_languages(cut, train_docs).toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
         return [], None
@@ -196,10 +206,10 @@ def _predict(docs: DataFrame, languages: list[str], network: ByteGru, keep: Sequ
     return rows.mapInArrow(predict, T.StructType([rows.schema["row"], *made]))
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 4000, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 1000, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns `keep` of every row of `docs`, in a struct `row`, with lang_pred and score.
 
-    The network learns the values of `lang` from about `train_docs` rows where `learn_from` holds
+    The network learns the values of `lang` from about `train_docs` rows each where `learn_from` holds
     and text and lang are not null, two windows of each; the prediction reads the whole text and
     nothing else.  A text that is null or has no letter gets ``und`` and the score 0, as does every
     text if there is nothing to learn from.  Repeated rows each give a row; other columns are ignored.
@@ -210,7 +220,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 40
     return _predict(docs, languages, network, keep).drop("familiar")
 
 
-def keep_known_languages(docs: DataFrame, train_docs: int = 4000, calibrate_docs: int = 1000) -> DataFrame:
+def keep_known_languages(docs: DataFrame, train_docs: int = 1000, calibrate_docs: int = 1000) -> DataFrame:
     """The rows of `docs` whose text is in a language that some row has as `lang`; all rows if none has one.
 
     The network also learns texts with other letters, which stand for all other languages.  A text
@@ -219,9 +229,9 @@ def keep_known_languages(docs: DataFrame, train_docs: int = 4000, calibrate_docs
     bound is lower in proportion.  Languages spelled much like a known one stay.
     """
     apart = F.pmod(F.xxhash64("text", F.lit("apart")), F.lit(5)) == 0
-    languages, network = _learn(_labelled(docs, ~apart), train_docs, strange=True)
-    if network is None:
-        languages, network = _learn(_labelled(docs, F.lit(True)), train_docs, strange=True)
+    labelled = _labelled(docs, F.lit(True))
+    rare = [r["lang"] for r in labelled.groupBy("lang").count().where("count < 100").collect()]  # learned from all their rows
+    languages, network = _learn(labelled.where(~apart | F.col("lang").isin(rare)), train_docs, strange=True)
     if network is None:
         return docs
     held = sample(_labelled(docs, apart), F.col("doc_id"), calibrate_docs)
