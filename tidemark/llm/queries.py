@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, jaccard_join, language_id, licences, packing, quality, token_counts, token_files, url_rules, vector_join
+from tidemark.llm import (
+    decontaminate,
+    jaccard_join,
+    language_id,
+    licences,
+    packing,
+    quality,
+    ranked_search,
+    source_mix,
+    source_terms,
+    token_counts,
+    token_files,
+    url_rules,
+    vector_join,
+)
 from tidemark.workspace import new_folder
 
 #: Host, path and verdict of each URL rule.
@@ -85,3 +99,18 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Licence families whose notices stand in each document."""
     return licences.find_licences(_table(spark, tables, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Words to take of every document so that sources weigh 5, 2, 1, repeating, in 1.5 times all words."""
+    return source_mix.mix_sources(_table(spark, tables, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+
+
+def source_divergences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart, and the ten terms that set each source apart most."""
+    return source_terms.audit_sources(_table(spark, tables, "documents"), least=10, top=10)
+
+
+def best_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark passage best."""
+    return ranked_search.search_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), most=50)
