@@ -27,6 +27,7 @@ JOBS = {
     "cursor_lookup": jobs.run_cursor_report,
     "cursor_advance": jobs.advanced_cursors,
     "crawl_to_topic": jobs.crawl_to_topic,
+    "live_crawl": jobs.live_crawl,
     "parse_json_arrays": jobs.message_arrays,
     "explode_records": jobs.message_records,
     "expand_struct": jobs.expanded_records,

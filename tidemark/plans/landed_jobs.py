@@ -17,11 +17,14 @@ from tidemark import workspace
 from tidemark.functions import iso_instant
 from tidemark.operators import incremental, items, keyed, merge, messages, quality
 from tidemark.plans import crawl as crawl_job
+from tidemark.plans import live_crawl as live
 from tidemark.plans import refresh
 from tidemark.plans.drain import drain
+from tidemark.plans.publish_log import PublishLog
 from tidemark.records import ADDRESS, COLUMNS, COUNTRY, FULL_ADDRESS, INT_COLUMNS, KEY, STAGING_COLUMNS, VERSION
 from tidemark.sources import portal, topic as topics
 from tidemark.sources.landed import read_table
+from tidemark.sources.page_requests import replayed_portal
 from tidemark.streaming.main_stream import start_main_stream
 from tidemark.streaming.staging_stream import create_rejects_table, run_to_end, start_staging_stream
 from tidemark.tables import catalog
@@ -161,13 +164,13 @@ def import_cursors(spark: SparkSession, tables_dir: str, db: str) -> str:
 
 
 def advanced_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cursor table after moving every job to the start of its latest complete run."""
-    runs = read_table(spark, tables_dir, "crawl_runs")
-    db = workspace.new_database(spark, "cursors")
-    table = import_cursors(spark, tables_dir, db)
-    done = crawl_job.complete_runs(runs, portal.pending_pages(runs, _pages(spark, tables_dir)))
-    publish(spark, table, incremental.advance_cursors(spark.table(table), done), merged=[], key="job_name")
-    return spark.table(table)
+    """The cursor table after a crawl has published every run's messages and moved every job to the
+    start of its latest complete run."""
+    cursors = import_cursors(spark, tables_dir, workspace.new_database(spark, "cursors"))
+    work = workspace.new_folder(spark, "cursors-crawl")
+    crawl_job.crawl(spark, _pages(spark, tables_dir), read_table(spark, tables_dir, "crawl_runs"), cursors, work, TOPIC,
+                    topic_folder=f"{work}/topic")
+    return spark.table(cursors)
 
 
 # ---- the crawl ----------------------------------------------------------------------------
@@ -193,6 +196,18 @@ def crawl_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(result.rejects)
 
 
+def live_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl every listed run again, live, with the landed pages as the portal; per run its state, the
+    cursor it used and what it published."""
+    db, work = workspace.new_database(spark, "live_crawl"), workspace.new_folder(spark, "live-crawl")
+    store = live.CrawlStore(f"`{db}`.crawl_runs", f"`{db}`.crawl_rejects", import_cursors(spark, tables_dir, db), f"{work}/pages",
+                            PublishLog(spark, f"{work}/published", TOPIC, f"{work}/topic"))
+    live.create_crawl_tables(spark, store.runs, store.rejects)
+    pages = _pages(spark, tables_dir)
+    attempts = pages.agg(F.max("attempt")).first()[0] or 1
+    return live.crawl_runs(spark, replayed_portal(pages), read_table(spark, tables_dir, "crawl_runs"), store, attempts)
+
+
 # ---- messages -----------------------------------------------------------------------------
 
 def message_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -277,6 +277,29 @@ SELECT job_name, last_crawl_time FROM latest
 UNION ALL
 SELECT job_name, last_crawl_time FROM crawl_cursors WHERE job_name NOT IN (SELECT job_name FROM latest)"""
 
+# Runs in order, each with the start of its job's last earlier complete run, or else the stored cursor.
+LIVE_CRAWL_SQL = f"""WITH {PAGES_CTE},
+pend AS (
+  SELECT e.run_id FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM good_data g WHERE g.run_id = e.run_id AND g.page_offset = e.page_offset)
+  UNION ALL SELECT r.run_id FROM crawl_runs r WHERE r.run_id NOT IN (SELECT run_id FROM counts)
+),
+outcome AS (SELECT run_id, job_name, started_at, run_id NOT IN (SELECT run_id FROM pend) AS complete FROM crawl_runs),
+run_cursor AS (
+  SELECT o.run_id, o.job_name, o.complete, coalesce(
+    last_value(CASE WHEN complete THEN started_at END IGNORE NULLS) OVER (
+      PARTITION BY o.job_name ORDER BY started_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    c.last_crawl_time) AS cursor
+  FROM outcome o LEFT JOIN ({_CURSORS}) c ON c.job_name = o.job_name
+),
+kept AS (
+  SELECT u.run_id, count(*) AS records FROM unwrapped u JOIN run_cursor cur ON cur.run_id = u.run_id
+  WHERE {_reason('u.item')} IS NULL AND {_keep_recent('u.item')} GROUP BY u.run_id
+)
+SELECT cur.run_id, cur.job_name, CASE WHEN complete THEN 'success' ELSE 'failed' END AS state, cur.cursor AS cursor_used,
+  (SELECT count(*) FROM chosen c WHERE c.run_id = cur.run_id) AS pages_published, coalesce(k.records, 0) AS records_published
+FROM run_cursor cur LEFT JOIN kept k ON k.run_id = cur.run_id"""
+
 # ---- messages -----------------------------------------------------------------------------
 
 _MSG_CTE = """
