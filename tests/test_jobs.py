@@ -15,7 +15,8 @@ from tidemark.plans import landed_jobs as jobs
 from tidemark.plans.drain import drain
 from tidemark.records import BATCH_ID, COLUMNS, KEY, VERSION, record_schema, staging_schema
 from tidemark.sources import topic as topics
-from tidemark.streaming.staging_stream import run_to_end, start_staging_stream
+from tidemark.streaming.batches import run_to_end
+from tidemark.streaming.staging_stream import start_staging_stream
 from tidemark.tables import catalog
 from tidemark.tables.snapshots import merged_batches, publish
 from tidemark.tables.staging import append_batch, append_batches

@@ -9,6 +9,8 @@ work folder, run there, and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from tidemark.records import ADDRESS, COLUMNS, COUNTRY, FULL_ADDRESS, INT_COLUMN
 from tidemark.sources import portal, topic as topics
 from tidemark.sources.landed import read_table
 from tidemark.sources.page_requests import replayed_portal
+from tidemark.streaming.batches import run_to_end
 from tidemark.streaming.main_stream import start_main_stream
-from tidemark.streaming.staging_stream import create_rejects_table, run_to_end, start_staging_stream
+from tidemark.streaming.downtime import SLOTS, downtimes, start_downtime_watch
+from tidemark.streaming.staging_stream import (
+    create_malformed_table, create_rejects_table, start_jdbc_staging_stream, start_staging_stream,
+)
+from tidemark.streaming.withdrawals import create_alerts_table, start_withdrawal_watch
 from tidemark.tables import catalog
 from tidemark.tables.snapshots import publish
 from tidemark.tables.staging import append_batches
@@ -345,6 +352,41 @@ def stream_topic_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(main)
 
 
+def stream_topic_to_database(spark: SparkSession, tables_dir: str, url: str | None = None, table: str | None = None,
+                             properties: dict[str, str] | None = None) -> DataFrame:
+    """Run the staging stream into a database table; return the table.
+
+    Without ``url`` it is a database in this process's memory, which only local mode can reach.
+    """
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("executors cannot reach a database in this process; pass the url of one that they can")
+        url, properties = "jdbc:derby:memory:staging;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    table = table or f"STAGING_{uuid.uuid4().hex[:12]}"
+    _, _, _, rejects = new_ingest_tables(spark, "jdbc")
+    malformed = rejects.replace("staging_rejects", "malformed_messages")
+    create_malformed_table(spark, malformed)
+    checkpoint = f"{workspace.new_folder(spark, 'jdbc')}/checkpoint"
+    run_to_end(start_jdbc_staging_stream(_landed_topic_stream(spark, tables_dir), url, table, checkpoint, rejects, malformed, properties))
+    return spark.read.jdbc(url, table, properties=dict(properties or {})).select(*COLUMNS)
+
+
+def downtime_report(spark: SparkSession, tables_dir: str, limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Watch the landed topic for spans of over ``limit`` without a message."""
+    work = workspace.new_folder(spark, "downtime")
+    run_to_end(start_downtime_watch(_landed_topic_stream(spark, tables_dir), f"{work}/slots", f"{work}/checkpoint", limit))
+    return downtimes(spark.read.schema(SLOTS).parquet(f"{work}/slots"), limit)
+
+
+def withdrawal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the landed topic for withdrawal letters of registrations that main holds no letter for."""
+    alerts = f"`{workspace.new_database(spark, 'withdrawals')}`.alerts"
+    create_alerts_table(spark, alerts)
+    checkpoint = f"{workspace.new_folder(spark, 'withdrawals')}/checkpoint"
+    run_to_end(start_withdrawal_watch(_landed_topic_stream(spark, tables_dir), _main(spark, tables_dir), alerts, checkpoint))
+    return spark.table(alerts).drop("batch_id")
+
+
 # ---- staging ------------------------------------------------------------------------------
 
 def staging_append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

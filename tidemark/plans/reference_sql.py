@@ -492,6 +492,21 @@ SELECT 'registration_staging', CAST(ordinal_position AS INTEGER), column_name, {
 FROM information_schema.columns WHERE table_name = 'registration_staging'"""
 
 
+DOWNTIME_ALERTS_SQL = """WITH times AS (SELECT DISTINCT msg_ts FROM topic_messages WHERE topic = 'all_data'),
+spans AS (SELECT lag(msg_ts) OVER (ORDER BY msg_ts) AS silent_from, msg_ts AS silent_to FROM times)
+SELECT silent_from, silent_to, (epoch_us(silent_to) - epoch_us(silent_from)) / 1e6 AS silent_seconds
+FROM spans WHERE epoch_us(silent_to) - epoch_us(silent_from) > 3600000000"""
+
+WITHDRAWAL_ALERTS_SQL = f"""WITH {_MSG_CTE},
+letters AS (
+  SELECT {_wire('rec', KEY)} AS k, msg_offset, pos, {_wire('rec', 'tenThuoc')} AS name, {_wire('rec', 'thongTinRutSoDangKy')} AS letter,
+    {_iso(_wire('rec', 'lastModificationTime'))} AS version
+  FROM elements WHERE {_wire('rec', KEY)} IS NOT NULL AND {_wire('rec', 'thongTinRutSoDangKy')} <> ''),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY msg_offset, pos) AS rn FROM letters)
+SELECT k AS "{KEY}", msg_offset, pos, name AS "tenThuoc", letter AS "thongTinRutSoDangKy", version AS "lastModificationTime"
+FROM firsts WHERE rn = 1 AND k NOT IN (SELECT "{KEY}" FROM registrations WHERE "thongTinRutSoDangKy" <> '')"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     out = {}

@@ -15,7 +15,6 @@ Deduplicating the stream itself by key would suppress every later update to that
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,8 +25,9 @@ from tidemark.operators.keyed import latest_per_key_per_batch
 from tidemark.operators.messages import typed_records
 from tidemark.operators.quality import malformed_messages
 from tidemark.records import BATCH_ID, COLUMNS, KEY
-from tidemark.tables.catalog import first_batch_id
-from tidemark.tables.staging import append_batch, overwrite_partition
+from tidemark.streaming.batches import start_batches
+from tidemark.tables.catalog import REPLACE_PARTITIONS
+from tidemark.tables.staging import append_batch, append_rows_jdbc, create_jdbc_staging, overwrite_partition
 
 REJECT_COLUMNS = ["msg_offset", "pos"] + COLUMNS
 
@@ -38,7 +38,7 @@ def create_rejects_table(spark: SparkSession, name: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in record_schema().fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (`msg_offset` BIGINT, `pos` INT, {cols}, `{BATCH_ID}` BIGINT) "
-        f"USING parquet PARTITIONED BY (`{BATCH_ID}`)"
+        f"USING parquet {REPLACE_PARTITIONS} PARTITIONED BY (`{BATCH_ID}`)"
     )
 
 
@@ -49,13 +49,13 @@ def create_malformed_table(spark: SparkSession, name: str) -> None:
     """A table for messages that do not decode, with their bytes."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (`msg_offset` BIGINT, `msg_ts` TIMESTAMP, `problem` STRING, `value` BINARY, "
-        f"`{BATCH_ID}` BIGINT) USING parquet PARTITIONED BY (`{BATCH_ID}`)"
+        f"`{BATCH_ID}` BIGINT) USING parquet {REPLACE_PARTITIONS} PARTITIONED BY (`{BATCH_ID}`)"
     )
 
 
-def stage_batch(spark: SparkSession, messages: DataFrame, batch_id: int, staging: str, rejects: str | None,
+def stage_batch(messages: DataFrame, batch_id: int, append: Callable[[DataFrame, int], None], rejects: str | None,
                 malformed: str | None = None) -> None:
-    """Stage one micro-batch of raw messages under ``batch_id``."""
+    """Give the rows to stage of one micro-batch of raw messages to ``append``, with ``batch_id``."""
     if malformed is not None:
         overwrite_partition(malformed_messages(messages, "value"), malformed, BATCH_ID, batch_id, MALFORMED_COLUMNS)
     records = typed_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -65,7 +65,7 @@ def stage_batch(spark: SparkSession, messages: DataFrame, batch_id: int, staging
             overwrite_partition(bad, rejects, BATCH_ID, batch_id, REJECT_COLUMNS)
         good = records.where(F.col(KEY).isNotNull()).select(*COLUMNS).withColumn(
             BATCH_ID, F.lit(int(batch_id)).cast("bigint"))
-        append_batch(spark, staging, latest_per_key_per_batch(good).select(*COLUMNS), batch_id)
+        append(latest_per_key_per_batch(good).select(*COLUMNS), batch_id)
     finally:
         records.unpersist()
 
@@ -91,36 +91,39 @@ def start_staging_stream(
     Records with a NULL key go to the table ``rejects``, messages that do not decode to ``malformed``.
     """
     spark = messages.sparkSession
-    started: Future[int] = Future()
 
-    def each_batch(batch: DataFrame, number: int) -> None:
-        batch_id = started.result() + number
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
         if before_batch is not None:
             before_batch(batch_id)
-        stage_batch(spark, batch, batch_id, staging, rejects, malformed)
+        stage_batch(batch, batch_id, lambda rows, number: append_batch(spark, staging, rows, number), rejects, malformed)
         if preview is not None:
             rows = spark.table(staging).where(F.col(BATCH_ID) == F.lit(int(batch_id))).limit(1).collect()
             preview(batch_id, rows[0] if rows else None)
 
-    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    try:
-        started.set_result(first_batch_id(spark, staging, str(query.id), [t for t in (rejects, malformed) if t]))
-    except Exception as failure:
-        started.set_exception(failure)
-        raise
-    return query
-
-
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a bounded run to finish, re-raising its failure."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+    return start_batches(messages, each_batch, checkpoint, staging, [t for t in (rejects, malformed) if t],
+                         available_now, processing_time, query_name)
+
+
+def start_jdbc_staging_stream(
+    messages: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    rejects: str,
+    malformed: str,
+    properties: dict[str, str] | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the staging stream into ``table`` of a database over JDBC, created if absent.
+
+    A failed write stops the stream, and the restart writes that batch again, so no row is lost but
+    those of the retried batch may be there twice.  Rejected records and messages that do not decode go to
+    the tables ``rejects`` and ``malformed`` of the catalog.
+    """
+    create_jdbc_staging(messages.sparkSession, url, table, properties)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        stage_batch(batch, batch_id, lambda rows, _: append_rows_jdbc(rows, url, table, properties), rejects, malformed)
+
+    return start_batches(messages, each_batch, checkpoint, rejects, [malformed], available_now, processing_time)

@@ -26,6 +26,9 @@ def _ddl(schema: T.StructType) -> str:
 
 DEFAULT_MAIN_BUCKETS = 16
 
+# An overwriting insert into a table with this option replaces only the partitions that it writes.
+REPLACE_PARTITIONS = "OPTIONS (partitionOverwriteMode 'dynamic')"
+
 
 def create_tables(spark: SparkSession, main: str, staging: str, main_buckets: int = DEFAULT_MAIN_BUCKETS) -> None:
     """Create main (keyed by soDangKy) and staging (main's columns plus batch_id, partitioned by
@@ -42,7 +45,7 @@ def create_tables(spark: SparkSession, main: str, staging: str, main_buckets: in
     )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {staging} ({_ddl(record_schema())}, `{BATCH_ID}` BIGINT) USING parquet "
-        f"PARTITIONED BY (`{BATCH_ID}`) TBLPROPERTIES ('not_null' = '{KEY}')"
+        f"{REPLACE_PARTITIONS} PARTITIONED BY (`{BATCH_ID}`) TBLPROPERTIES ('not_null' = '{KEY}')"
     )
 
 
@@ -82,6 +85,11 @@ def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str], list[s
     return int(info["Num Buckets"]), _names(info.get("Bucket Columns", "")), _names(info.get("Sort Columns", ""))
 
 
+def replaces_partitions(spark: SparkSession, table: str) -> bool:
+    """Whether the table was created with ``REPLACE_PARTITIONS``."""
+    return "partitionOverwriteMode=dynamic" in _describe(spark, table).get("Storage Properties", "")
+
+
 def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """(column_name, data_type) in table order."""
     return [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields]
