@@ -38,6 +38,8 @@ JOBS = {
     "message_roundtrip": jobs.message_round_trip,
     "publish_messages": jobs.republish_messages,
     "stream_source": jobs.stream_topic_backlog,
+    "source_reconciliation": jobs.reconciliation_report,
+    "registration_dashboard": jobs.registration_dashboard,
     "downtime_alerts": jobs.downtime_report,
     "withdrawal_alerts": jobs.withdrawal_report,
     "staging_append": jobs.staging_append_batches,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import workspace
 from tidemark.functions import iso_instant
-from tidemark.operators import incremental, items, keyed, merge, messages, quality
+from tidemark.operators import dashboard, drift, history, incremental, items, keyed, merge, messages, quality, reconcile
 from tidemark.plans import crawl as crawl_job
 from tidemark.plans import live_crawl as live
 from tidemark.plans import refresh
@@ -525,3 +525,33 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(start_staging_stream(stream, staging, f"{work}/checkpoint", rejects))
     drain(spark, main, staging)
     return spark.table(main)
+
+
+# ---- reports on main ----------------------------------------------------------------------
+
+def registration_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known version of every registration with the time until which it was current.  Rows
+    without a version are written to a folder of their own."""
+    rows = _main(spark, tables_dir).select(*COLUMNS).unionByName(_staging(spark, tables_dir).select(*COLUMNS))
+    rows.where(F.col(VERSION).isNull()).write.parquet(f"{workspace.new_folder(spark, 'history')}/undated")
+    return history.version_spans(rows)
+
+
+def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main compared with the items of the latest complete crawl; no rows without one."""
+    runs, pages = read_table(spark, tables_dir, "crawl_runs"), _pages(spark, tables_dir)
+    latest = crawl_job.complete_runs(runs, portal.pending_pages(runs, pages)).orderBy(F.desc("started_at"), F.desc("run_id")).first()
+    crawled = pages.where(F.lit(False) if latest is None else F.col("run_id") == latest["run_id"])
+    main = _main(spark, tables_dir).where(F.lit(latest is not None))
+    return reconcile.reconcile(main, portal.page_unwrap(portal.chosen_documents(crawled)))
+
+
+def registration_dashboard(spark: SparkSession, tables_dir: str,
+                           day: dt.datetime = dt.datetime(2025, 7, 20, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Registrations by country, form, class and issue year, and how many were valid on ``day``."""
+    return dashboard.dashboard(_main(spark, tables_dir), day)
+
+
+def field_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the item fields that are new, missing or of another type than the record mapping expects."""
+    return drift.field_drift(portal.paged_scan(_pages(spark, tables_dir)))

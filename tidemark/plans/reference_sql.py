@@ -507,6 +507,39 @@ SELECT k AS "{KEY}", msg_offset, pos, name AS "tenThuoc", letter AS "thongTinRut
 FROM firsts WHERE rn = 1 AND k NOT IN (SELECT "{KEY}" FROM registrations WHERE "thongTinRutSoDangKy" <> '')"""
 
 
+SOURCE_RECONCILIATION_SQL = f"""WITH {PAGES_CTE},
+pend AS (
+  SELECT e.run_id FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM good_data g WHERE g.run_id = e.run_id AND g.page_offset = e.page_offset)
+  UNION ALL SELECT r.run_id FROM crawl_runs r WHERE r.run_id NOT IN (SELECT run_id FROM counts)
+),
+latest AS (SELECT run_id FROM crawl_runs WHERE state = 'success' AND run_id NOT IN (SELECT run_id FROM pend)
+           ORDER BY started_at DESC, run_id DESC LIMIT 1),
+source AS (SELECT {_leaf('item', KEY)} AS k, max({_iso(_leaf('item', 'lastModificationTime'))}) AS version
+           FROM unwrapped WHERE run_id IN (SELECT run_id FROM latest) AND {_leaf('item', KEY)} IS NOT NULL GROUP BY 1),
+ours AS (SELECT "{KEY}" AS k, "lastModificationTime" AS version FROM registrations WHERE EXISTS (SELECT 1 FROM latest))
+SELECT coalesce(s.k, m.k) AS "{KEY}", s.version AS source_version, m.version AS main_version,
+  CASE WHEN s.k IS NULL THEN 'not_in_source' WHEN m.k IS NULL THEN 'not_in_main'
+       WHEN s.version IS NULL OR m.version IS NULL THEN 'unknown'
+       WHEN m.version < s.version THEN 'behind' WHEN m.version > s.version THEN 'ahead' ELSE 'current' END AS status
+FROM source s FULL OUTER JOIN ours m ON s.k = m.k"""
+
+REGISTRATION_DASHBOARD_SQL = """WITH judged AS (
+  SELECT *, CASE WHEN "thongTinRutSoDangKy" <> '' THEN 'w' WHEN "ngayHetHanSoDangKy" IS NULL THEN 'u'
+                 WHEN "ngayHetHanSoDangKy" < TIMESTAMPTZ '2025-07-20 00:00:00+00' THEN 'e' ELSE 'v' END AS state
+  FROM registrations),
+cells AS (
+  SELECT 'all' AS dimension, NULL AS value, state FROM judged
+  UNION ALL SELECT 'country', nullif(nfc_normalize(lower(trim(nfc_normalize("nuocSanXuat")))), ''), state FROM judged
+  UNION ALL SELECT 'form', nullif(nfc_normalize(lower(trim(nfc_normalize("dangBaoChe")))), ''), state FROM judged
+  UNION ALL SELECT 'class', CAST("phanLoaiThuocEnum" AS VARCHAR), state FROM judged
+  UNION ALL SELECT 'issue_year', CAST(year("ngayCapSoDangKy") AS VARCHAR), state FROM judged)
+SELECT dimension, value, count(*) AS n_registrations, count(*) FILTER (WHERE state = 'w') AS n_withdrawn,
+  count(*) FILTER (WHERE state = 'e') AS n_expired, count(*) FILTER (WHERE state = 'v') AS n_valid,
+  count(*) FILTER (WHERE state = 'u') AS n_undated
+FROM cells GROUP BY dimension, value"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     out = {}
