@@ -10,11 +10,11 @@ as parts of other words that only exact copies between word boundaries count.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,6 +173,10 @@ def unsearchable_passages(benchmark: DataFrame) -> DataFrame:
     return benchmark.where(F.length("text") < Q)
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, most_chars: int = 1 << 26) -> DataFrame:
     """Documents that hold a copy of a benchmark passage: doc_id, item_id, start, edits.
 
@@ -182,23 +186,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, mo
     Those of `unsearchable_passages` match nothing and are counted in a warning; nulls match nothing.  Passages are
     sent to every task; above `most_chars` characters they are searched for in several passes.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    items = _items(benchmark)
+    found = None
+    for index in _indexes(items, edits, most_chars):
+        one = _find(docs, index)
+        found = found.unionAll(one) if found else one
+    return found
+
+
+def _indexes(items: DataFrame, edits: float, most_chars: int) -> Iterator[Broadcast]:
+    """Indexes of the passages, each of about `most_chars` characters at most and sent to every task."""
     chars, short = items.agg(F.sum(F.length("text")), F.count_if(F.length("text") < Q)).first()
     if short:
         logging.getLogger(__name__).warning("%d passages under %d characters are not searched for", short, Q)
-    chars = chars or 0
-    passes = -(-chars // most_chars) or 1
-    found = None
+    passes = -(-(chars or 0) // most_chars) or 1
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toPandas()
-        one = _find(docs, part, edits)
-        found = found.unionAll(one) if found else one
-    return found
+        yield items.sparkSession.sparkContext.broadcast(Passages(part["item_id"].tolist(), part["text"].tolist(), edits))
 
 
-def _find(docs: DataFrame, items: pd.DataFrame, edits: float) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(Passages(items["item_id"].tolist(), items["text"].tolist(), edits))
-
+def _find(docs: DataFrame, index: Broadcast) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch.column(1).to_pylist()):
@@ -212,6 +219,21 @@ def _find(docs: DataFrame, items: pd.DataFrame, edits: float) -> DataFrame:
     return rows.mapInArrow(find, "doc_id long, item_id long, start long, edits int")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no copy of a benchmark passage; rows with a null doc_id stay."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, most_chars: int = 1 << 26) -> DataFrame:
+    """The rows of `docs` whose text holds no copy of a benchmark passage, as `find_passages` finds them, whatever their doc_id.
+
+    Rows are dropped where they are searched, so nothing is shuffled.
+    """
+    def without(index: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for first, texts in chunks(batch.column("text").to_pylist()):
+                    keep[first + index.value.find(texts)[0]] = False
+                yield batch.filter(pa.array(keep))
+
+        return clean
+
+    for index in _indexes(_items(benchmark), edits, most_chars):
+        docs = docs.mapInArrow(without(index), docs.schema)
+    return docs

@@ -19,12 +19,19 @@ def byte_blocks(texts: Sequence[str], size: int, more: int = 0) -> tuple[np.ndar
     return out.reshape(-1, size), rows
 
 
+def share_of(key: Column, most: int, total: int) -> Column:
+    """Whether a row is in a share of about `most` rows of `total`, by two hashes of its key, down to shares of 1e-18."""
+    coarse, fine = 10**6, 10**12
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(coarse)) * fine + F.pmod(F.xxhash64(key, F.lit("finer")), F.lit(fine))
+    return place < -(-coarse * fine * most // total)
+
+
 def sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     """About `most` rows (never over 1.2 times as many), chosen by a hash of their key; all rows if there are fewer."""
     total = rows.count()
     if total <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * most / total)).limit(most * 6 // 5)
+    return rows.where(share_of(key, most, total)).limit(most * 6 // 5)
 
 
 class Adam:
