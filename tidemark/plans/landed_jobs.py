@@ -40,6 +40,10 @@ from tidemark.tables.staging import append_batches
 
 TOPIC = "all_data"
 DEFAULT_JOB = "registry_crawl"
+#: The most that a micro-batch of a landed topic takes at once, unless a single file is larger.
+BATCH_BYTES = 16 << 30
+#: Rows of main that one bucket, and so one task of a drain, should hold.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _pages(spark: SparkSession, d: str) -> DataFrame:
@@ -69,7 +73,9 @@ def _main(spark: SparkSession, d: str) -> DataFrame:
 # ---- landed pages -------------------------------------------------------------------------
 
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chosen attempt of every expected page: run_id, page_offset, attempt, body."""
+    """The chosen attempt of every expected page: run_id, page_offset, attempt, body.  Runs without a
+    usable count, which have no pages here, are listed in a folder of their own."""
+    portal.runs_without_count(_pages(spark, tables_dir)).write.parquet(f"{workspace.new_folder(spark, 'scan')}/runs_without_count")
     return portal.paged_scan(_pages(spark, tables_dir))
 
 
@@ -87,7 +93,8 @@ def run_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages each run still has to fetch: run_id, page_size, page_offset."""
-    return portal.pending_pages(read_table(spark, tables_dir, "crawl_runs"), _pages(spark, tables_dir))
+    judged = portal.judged_attempts(_pages(spark, tables_dir), f"{workspace.new_folder(spark, 'pending')}/attempts")
+    return portal.pending_from_attempts(read_table(spark, tables_dir, "crawl_runs"), judged, portal.run_counts(judged))
 
 
 def retry_round_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +251,11 @@ def cast_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that yield no records for a reason other than being empty."""
-    return quality.malformed_messages(_topic(spark, tables_dir))
+    """Messages that yield no records for a reason other than being empty, written with their bytes
+    to a folder of rejects and listed from there."""
+    rejects = f"{workspace.new_folder(spark, 'malformed')}/rejects"
+    quality.malformed_messages(_topic(spark, tables_dir), "value").write.parquet(rejects)
+    return spark.read.parquet(rejects).drop("value")
 
 
 def repeated_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,8 +286,8 @@ def _landed_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic as a stream, whether it is one file or a folder of files."""
     landed = f"{tables_dir}/topic_messages.parquet"
     if any(f.endswith("/topic_messages.parquet") for f in spark.read.parquet(landed).inputFiles()):
-        return topics.read_topic_stream(spark, TOPIC, folder=tables_dir, file_glob="topic_messages.parquet")
-    return topics.read_topic_stream(spark, TOPIC, folder=landed)
+        return topics.read_topic_stream(spark, TOPIC, folder=tables_dir, file_glob="topic_messages.parquet", max_bytes_per_trigger=BATCH_BYTES)
+    return topics.read_topic_stream(spark, TOPIC, folder=landed, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,12 +300,12 @@ def stream_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def new_ingest_tables(spark: SparkSession, label: str) -> tuple[str, str, str, str]:
+def new_ingest_tables(spark: SparkSession, label: str, main_rows: int = 0) -> tuple[str, str, str, str]:
     """A fresh database with empty main, staging and staging-rejects tables; returns
-    (database, main, staging, rejects) as qualified names."""
+    (database, main, staging, rejects) as qualified names.  Main gets buckets for ``main_rows`` rows."""
     db = workspace.new_database(spark, label)
     main, staging, rejects = f"`{db}`.registrations", f"`{db}`.registration_staging", f"`{db}`.staging_rejects"
-    catalog.create_tables(spark, main, staging)
+    catalog.create_tables(spark, main, staging, max(catalog.DEFAULT_MAIN_BUCKETS, main_rows // ROWS_PER_BUCKET))
     create_rejects_table(spark, rejects)
     return db, main, staging, rejects
 
@@ -441,7 +451,7 @@ def _delta(spark: SparkSession, d: str) -> DataFrame:
 
 def upsert_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main with the newest staged row per key upserted."""
-    return merge.upsert_aligned(_main(spark, tables_dir).select(*COLUMNS), _delta(spark, tables_dir))
+    return refresh.upsert_stored(_main(spark, tables_dir).select(*COLUMNS), _delta(spark, tables_dir), f"{workspace.new_folder(spark, 'upsert')}/delta")
 
 
 def upsert_staged_if_newer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,11 +477,14 @@ def null_overwrite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_upsert(spark: SparkSession, tables_dir: str, job_name: str = DEFAULT_JOB) -> DataFrame:
     """Main after one incremental load of the rows staged since the job's cursor minus one day."""
     cursor = incremental.lookup_cursor(read_table(spark, tables_dir, "crawl_cursors"), job_name)
-    return refresh.incremental_load(_main(spark, tables_dir).select(*COLUMNS), _staging(spark, tables_dir), cursor)
+    return refresh.incremental_load(_main(spark, tables_dir).select(*COLUMNS), _staging(spark, tables_dir), cursor,
+                                    f"{workspace.new_folder(spark, 'incremental')}/delta")
 
 
 def _import_main_and_staging(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str, str]:
-    db, main, staging, _ = new_ingest_tables(spark, label)
+    # A drain adds at most as many keys as staging has rows.
+    rows = _main(spark, tables_dir).count() + _staging(spark, tables_dir).count()
+    db, main, staging, _ = new_ingest_tables(spark, label, rows)
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     append_batches(spark, staging, _staging(spark, tables_dir))
     return db, main, staging
@@ -487,7 +500,7 @@ def drain_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create main and staging, import the landed rows, create them again (a no-op), and list
     the columns of both tables: table_name, position, column_name, data_type."""
-    db, main, staging, _ = new_ingest_tables(spark, "tables")
+    db, main, staging, _ = new_ingest_tables(spark, "tables", _main(spark, tables_dir).count())
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     append_batches(spark, staging, _staging(spark, tables_dir))
     catalog.create_tables(spark, main, staging)
@@ -500,7 +513,8 @@ def create_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of every listed run into an empty main table with no cursors; return main."""
-    db, main, staging, _ = new_ingest_tables(spark, "initial")
+    # Every page holds up to DATA_PAGE_SIZE items.
+    db, main, staging, _ = new_ingest_tables(spark, "initial", _pages(spark, tables_dir).count() * portal.DATA_PAGE_SIZE)
     cursors = f"`{db}`.crawl_cursors"
     catalog.create_cursor_table(spark, cursors)
     runs = read_table(spark, tables_dir, "crawl_runs")
@@ -514,7 +528,8 @@ def initial_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl every landed run to a topic, stream the topic into staging, drain staging into a
     copy of main; return main."""
-    db, main, staging, rejects = new_ingest_tables(spark, "refresh")
+    rows = _main(spark, tables_dir).count() + _pages(spark, tables_dir).count() * portal.DATA_PAGE_SIZE
+    db, main, staging, rejects = new_ingest_tables(spark, "refresh", rows)
     refresh.load_table(spark, main, _main(spark, tables_dir).select(*COLUMNS))
     cursors = import_cursors(spark, tables_dir, db)
     work = workspace.new_folder(spark, "refresh")

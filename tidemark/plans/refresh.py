@@ -12,7 +12,7 @@ from tidemark.functions import iso_instant, lenient_int
 from tidemark.operators.incremental import DEFAULT_LOOKBACK, incremental_filter
 from tidemark.operators.items import flat_fields, is_valid
 from tidemark.operators.keyed import latest_per_key
-from tidemark.operators.merge import upsert_aligned
+from tidemark.operators.merge import upsert
 from tidemark.records import COLUMNS, INT_COLUMNS, TIME_COLUMNS
 from tidemark.sources import portal
 from tidemark.tables.catalog import align_to_buckets
@@ -37,10 +37,20 @@ def initial_load_rows(pages: DataFrame) -> DataFrame:
     return latest_per_key(valid_records(pages).select(*COLUMNS))
 
 
-def incremental_load(main: DataFrame, staging: DataFrame, cursor: int | dt.datetime | None,
+def upsert_stored(main: DataFrame, delta: DataFrame, folder: str) -> DataFrame:
+    """The default upsert of a delta that is first written to ``folder``.
+
+    The delta is computed once, and its size is known when the upsert is planned: the keys of a small one
+    are sent to main, which then stays where it is.
+    """
+    delta.write.parquet(folder)
+    return upsert(main, main.sparkSession.read.parquet(folder))
+
+
+def incremental_load(main: DataFrame, staging: DataFrame, cursor: int | dt.datetime | None, folder: str,
                      lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
-    """Main after one incremental load of the staged rows newer than ``cursor - lookback``."""
-    return upsert_aligned(main, latest_per_key(incremental_filter(staging, cursor, lookback)))
+    """Main after one incremental load of the staged rows newer than ``cursor - lookback``, kept in ``folder``."""
+    return upsert_stored(main, latest_per_key(incremental_filter(staging, cursor, lookback)), folder)
 
 
 def load_table(spark: SparkSession, table: str, rows: DataFrame) -> None:

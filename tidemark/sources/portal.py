@@ -25,10 +25,21 @@ def total_count(body: Column) -> Column:
     return F.from_json(body, "result struct<totalCount: bigint>")["result"]["totalCount"]
 
 
+# An array element that is a string holding what looks like an object; fields have a colon before them.
+_OBJECT_IN_STRING = r'[\[,]\s*"\s*\{'
+
+
 def item_texts(body: Column | str) -> Column:
-    """The JSON text of each element of a response's ``result.items``; NULL when that is not an array."""
+    """The JSON text of each element of a response's ``result.items``; NULL when that is not an array.
+
+    Strings are read without their quotes, so where one could pass for an object the elements are read
+    with their types first and written out again, which keeps the quotes.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(numbers_as_text(b), "result struct<items: array<string>>")["result"]["items"]
+    plain = F.from_json(numbers_as_text(b), "result struct<items: array<string>>")["result"]["items"]
+    typed = F.from_json(numbers_as_text(b), "result struct<items: array<variant>>")["result"]["items"]
+    quoted = F.transform(typed, lambda v: F.when(F.schema_of_variant(v) != "VOID", F.to_json(v)))
+    return F.when(b.rlike(_OBJECT_IN_STRING), quoted).otherwise(plain)
 
 
 def parse_items(texts: Column | str, schema: T.StructType | None = None) -> Column:
@@ -145,6 +156,21 @@ def run_total_count(runs: DataFrame, pages: DataFrame) -> DataFrame:
     return runs.select("run_id", "job_name").join(run_counts(attempts), "run_id", "left")
 
 
+def runs_without_count(pages: DataFrame) -> DataFrame:
+    """The runs (run_id) among landed pages that have no usable count probe, so that none of their pages is chosen."""
+    probes = with_parsed_body(pages.where(F.col("page_size") == PROBE_PAGE_SIZE).select(
+        "page_id", "run_id", "page_offset", "page_size", "attempt", "http_status", "body"))
+    return pages.select("run_id").distinct().join(run_counts(probes), "run_id", "left_anti")
+
+
+def judged_attempts(pages: DataFrame, folder: str) -> DataFrame:
+    """Every attempt with ``good`` and ``reported_count`` but without its body, written to ``folder`` so
+    that the steps that choose and count attempts do not parse bodies again."""
+    with_parsed_body(pages.select("page_id", "run_id", "page_offset", "page_size", "attempt", "http_status", "body")).drop(
+        "item_texts", "body").write.parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
+
+
 def pending_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Pages a run still has to fetch: (run_id, page_size, page_offset).
 

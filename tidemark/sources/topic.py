@@ -29,13 +29,15 @@ def read_topic_stream(
     folder: str | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from its earliest message.
 
     A file-backed topic is read from ``folder`` (optionally only files matching ``file_glob``);
-    only messages whose topic equals ``topic`` exactly are delivered.  The stream's checkpoint
+    only messages whose topic equals ``topic`` exactly are delivered.  ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds a micro-batch; Kafka takes ``maxOffsetsPerTrigger`` in ``options``.  The stream's checkpoint
     records the files or offsets already processed, so a restart resumes after them.
     """
     opts = dict(options or {})
@@ -53,6 +55,8 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     for k, v in opts.items():
         reader = reader.option(k, v)
     stream = reader.format(fmt).load(folder)
