@@ -254,5 +254,7 @@ def test_packing_reshapes_each_page_in_place(spark):
 
 
 def test_incremental_load_reads_staging_once(spark):
-    plan = jobs.incremental_upsert(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().collectLeaves()
-    assert plan.size() == 2
+    # Staging was read when the delta was stored; what is left reads main once, and the delta's keys and rows.
+    result = jobs.incremental_upsert(spark, data_dir("sf0.01"))
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert leaves.size() == 3 and not any("registration_staging" in f for f in result.inputFiles())

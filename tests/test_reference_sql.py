@@ -40,6 +40,7 @@ JOBS = {
     "stream_source": jobs.stream_topic_backlog,
     "source_reconciliation": jobs.reconciliation_report,
     "registration_dashboard": jobs.registration_dashboard,
+    "company_directory": jobs.company_report,
     "downtime_alerts": jobs.downtime_report,
     "withdrawal_alerts": jobs.withdrawal_report,
     "staging_append": jobs.staging_append_batches,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import workspace
 from tidemark.functions import iso_instant
-from tidemark.operators import dashboard, drift, history, incremental, items, keyed, merge, messages, quality, reconcile
+from tidemark.operators import companies, dashboard, drift, history, incremental, items, keyed, merge, messages, quality, reconcile
 from tidemark.plans import crawl as crawl_job
 from tidemark.plans import live_crawl as live
 from tidemark.plans import refresh
@@ -570,3 +570,8 @@ def registration_dashboard(spark: SparkSession, tables_dir: str,
 def field_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the item fields that are new, missing or of another type than the record mapping expects."""
     return drift.field_drift(portal.paged_scan(_pages(spark, tables_dir)))
+
+
+def company_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The companies that main names, with their latest details."""
+    return companies.company_directory(_main(spark, tables_dir))

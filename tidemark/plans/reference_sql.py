@@ -540,6 +540,20 @@ SELECT dimension, value, count(*) AS n_registrations, count(*) FILTER (WHERE sta
 FROM cells GROUP BY dimension, value"""
 
 
+COMPANY_DIRECTORY_SQL = """WITH mentions AS (
+  SELECT "congTyDangKyId" AS company_id, "tenCongTyDangKy" AS name, "diaChiDangKy" AS address, "nuocDangKy" AS country,
+    "lastModificationTime" AS version, 1 AS registrant FROM registrations
+  UNION ALL SELECT "congTySanXuatId", "tenCongTySanXuat", "diaChiSanXuat", "nuocSanXuat", "lastModificationTime", 0 FROM registrations),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY version DESC NULLS LAST, name NULLS LAST, address NULLS LAST, country NULLS LAST) AS rn,
+    dense_rank() OVER (PARTITION BY company_id ORDER BY name, address, country) AS version_number
+  FROM mentions WHERE company_id IS NOT NULL)
+SELECT company_id, any_value(name) FILTER (WHERE rn = 1) AS name, any_value(address) FILTER (WHERE rn = 1) AS address,
+  any_value(country) FILTER (WHERE rn = 1) AS country, CAST(sum(registrant) AS BIGINT) AS n_registrant,
+  CAST(count(*) - sum(registrant) AS BIGINT) AS n_manufacturer, max(version_number) AS n_versions
+FROM ranked GROUP BY company_id"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     out = {}
