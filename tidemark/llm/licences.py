@@ -3,8 +3,8 @@
 A sparse logistic regression over words and word pairs labels every stretch of STRETCH
 words with a licence family, ``unknown`` (licence language of no known family) or no licence.  It
 is trained here on the templates set in sentences of the corpus, and its probabilities are
-calibrated on examples kept apart.  Every family counts of which the stretch holds most of a
-template; a notice of none is reported as ``unknown``.
+calibrated on examples kept apart.  It proposes every family that is likelier than no licence, and a
+template has to confirm each; a notice without a confirmed family is reported as ``unknown``.
 """
 
 from __future__ import annotations
@@ -21,29 +21,64 @@ from tidemark.llm.pretokens import chunks
 from tidemark.llm.shingles import word_hashes
 from tidemark.llm.training import Adam, sample
 
+
+
+def _gnu(name: str) -> list[str]:
+    """What the notices of all GNU licences say, with the licence's name."""
+    return [
+        f"licensed under the {name}", f"under the terms of the {name}", f"See the {name} for more details",
+        f"You should have received a copy of the {name}", f"the {name} as published by the Free Software Foundation, either version",
+    ]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0", f"licensed under a Creative Commons {name} 4.0 International License"]
+
+
 #: Usual notices of each licence family.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License", "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
+    "ISC": [
+        "Released under the ISC License", "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
         "software distributed under the License is distributed on an AS IS BASIS",
         "See the License for the specific language governing permissions and limitations under the License",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "redistribute it and/or modify it under the terms of the GNU General Public License",
-        "See the GNU General Public License for more details",
-        "You should have received a copy of the GNU General Public License along with this program",
+    "GPL": _gnu("GNU General Public License"),
+    **{
+        f"GPL-{version}.0": [
+            f"licensed under the GNU General Public License, version {version}",
+            f"under the terms of the GNU General Public License version {version}",
+            f"the GNU General Public License as published by the Free Software Foundation, either version {version} of the License",
+        ]
+        for version in (2, 3)
+    },
+    "LGPL": _gnu("GNU Lesser General Public License"),
+    "AGPL": _gnu("GNU Affero General Public License"),
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD License"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License",
+        "contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": ["Released under CC0 1.0", "licensed under the CC0 1.0 Universal Public Domain Dedication"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: Families that say less than others: reported only where none of those is found in the text.
+LESS_EXACT = {"GPL": ["GPL-2.0", "GPL-3.0"], "BSD": ["BSD-2-Clause", "BSD-3-Clause"]}
 #: Licence language that names no family; ... stands for any words.
 GENERAL = ["Licensed under the ... License", "Released under the terms of the ... licence", "under the ... Public License, version ..."]
 NAMES = [*TEMPLATES, "unknown", ""]
@@ -71,7 +106,10 @@ class LicenceModel:
         self.weight = np.zeros((len(keys) + 1, len(NAMES)), np.float32)  # the last row stays 0, for what is not known
         self.bias = np.zeros(len(NAMES), np.float32)
         self.sharpness = 1.0
-        self.templates = [[np.unique(_features([t])[0][1:, 1]) for t in family] for family in TEMPLATES.values()]
+        self.templates = [[set(_features([t])[0][1:, 1].tolist()) for t in family] for family in TEMPLATES.values()]
+        # The word pairs that tell a template from those of other families that share half of it.
+        self.telling = [[set().union(*(t - o for k, others in enumerate(self.templates) if k != kind for o in others if 2 * len(t & o) >= len(t) and t - o))
+                         for t in family] for kind, family in enumerate(self.templates)]
 
     def probabilities(self, summed: np.ndarray) -> np.ndarray:
         x = (summed + self.bias) * self.sharpness
@@ -94,7 +132,7 @@ class LicenceModel:
         end = np.minimum(start + STRETCH, ends[owner])
         p = self.probabilities(total[end] - total[start])
         accepted = np.flatnonzero(p[:, -1] < 0.5).tolist()
-        kinds = {k: self._families(features[start[k] + 1 : end[k], 1]) for k in accepted}
+        kinds = {k: self._families(p[k], features[start[k] + 1 : end[k], 1]) for k in accepted}
         best: dict[tuple[int, int], float] = {}
         for k in accepted:
             if not kinds[k] and any(kinds.get(near) and owner[near] == owner[k] for near in (k - 1, k + 1)):
@@ -102,11 +140,22 @@ class LicenceModel:
             for kind in kinds[k] or [len(self.templates)]:
                 key = int(owner[k]), kind
                 best[key] = max(best.get(key, 0.0), float(1 - p[k, -1]))
-        return [(text, kind, p) for (text, kind), p in sorted(best.items())]
-
-    def _families(self, pairs: np.ndarray) -> list[int]:
-        """Families with a template that the word pairs confirm by more than their share of another family's notice."""
-        held = [(kind, set(t[there].tolist())) for kind, family in enumerate(self.templates) for t in family if (there := np.isin(t, pairs)).mean() >= CONFIRMED]
+        exact = {NAMES.index(name): [NAMES.index(o) for o in others] for name, others in LESS_EXACT.items()}
+        return [(text, kind, p) for (text, kind), p in sorted(best.items()) if not any((text, o) in best for o in exact.get(kind, ()))]
+
+    def _families(self, probability: np.ndarray, pairs: np.ndarray) -> list[int]:
+        """The families that the classifier finds likelier than no licence and that a template confirms.
+
+        A template counts if most of its word pairs are there, with all that tell it from other families' templates,
+        unless what is there is part of another family's notice.
+        """
+        there = set(pairs.tolist())
+        held = [
+            (kind, t & there)
+            for kind in np.flatnonzero(probability[: len(self.templates)] > probability[-1]).tolist()
+            for t, telling in zip(self.templates[kind], self.telling[kind])
+            if len(t & there) >= CONFIRMED * len(t) and telling <= there
+        ]
         return sorted({kind for kind, own in held if not any(own < other for k, other in held if k != kind)})
 
 
