@@ -26,12 +26,14 @@ _UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
 def write_rules(rules: Iterable[tuple[str, str, str]], path: str) -> None:
     """Writes (host, path, verdict) rules as one file; verdict is ``allow`` or ``block``, the last of equal rules counts."""
-    last = {host.translate(_UPPER_TO_LOWER) + path: (len(path), verdict == "block") for host, path, verdict in rules}
+    rules = [(host.translate(_UPPER_TO_LOWER), path, verdict) for host, path, verdict in rules]
+    last = {host + path: (len(path), verdict == "block") for host, path, verdict in rules}
+    labels = sorted({host.count(".") + 1 for host, _, _ in rules})
     rows = sorted((xxhash.xxh64_intdigest(text.encode()), text.encode(), *rest) for text, rest in last.items())
     texts = [text for _, text, _, _ in rows]
     lengths = sorted({n for _, _, n, _ in rows})
     with open(path, "wb") as out:
-        out.write(np.array([len(rows), len(lengths), *lengths], "<u8").tobytes())
+        out.write(np.array([len(rows), len(lengths), len(labels), *lengths, *labels], "<u8").tobytes())
         out.write(np.array([digest for digest, *_ in rows], "<u8").tobytes())
         out.write(np.cumsum([0, *map(len, texts)]).astype("<u8").tobytes())
         out.write(np.array([block for *_, block in rows], np.uint8).tobytes() + b"".join(texts))
@@ -42,9 +44,10 @@ class Rules:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        count, kinds = map(int, data[:16].view("<u8"))
-        at = 16 + 8 * kinds
-        self.path_lengths = data[16:at].view("<u8").tolist()
+        count, lengths, labels = map(int, data[:24].view("<u8"))
+        at = 24 + 8 * (lengths + labels)
+        sizes = data[24:at].view("<u8").tolist()
+        self.path_lengths, self.host_labels = sizes[:lengths], sizes[lengths:]
         self.digests = data[at : at + 8 * count].view("<u8")
         at += 8 * count
         self.begin = data[at : at + 8 * count + 8].view("<u8")
@@ -55,9 +58,9 @@ class Rules:
         """The longest fitting rule of each URL (or None) and whether it blocks."""
         owner, texts = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            parents = [host]
-            while "." in parents[-1]:
-                parents.append(parents[-1].partition(".")[2])
+            # Only the parent domains with as many labels as some rule's host.
+            cuts = [(n, host.rsplit(".", n)) for n in self.host_labels]
+            parents = [host[len(parts[0]) + 1 :] if len(parts) > n else host for n, parts in cuts if len(parts) >= n]
             for length in self.path_lengths:
                 if length <= len(path):
                     texts += [parent + path[:length] for parent in parents]
