@@ -44,3 +44,9 @@ def test_each_family_is_told_from_its_neighbours(model, name, around):
 
 def test_ordinary_text_holds_no_licence(model):
     assert model.find([STORY * 50, "", "The poet took some licence with the facts."]) == []
+
+
+@pytest.mark.parametrize("word", ["from", "Of", "the,", "software", "License"])
+def test_runs_of_one_word_neither_hide_nor_make_a_notice(model, word):
+    found = model.find([f"{word} " * 40 + "\nLicensed under CC BY-NC 4.0.", f"{word} " * 60])
+    assert [(text, licences.NAMES[kind]) for text, kind, _ in found] == [(0, "CC-BY-NC-4.0")]

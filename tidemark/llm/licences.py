@@ -88,11 +88,18 @@ _GAPS = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of the pair it forms with the word before, and the words per text."""
+    """Hashes of each word and of the pair it forms with the word before, and the words per text.
+
+    A word that only repeats the one before has neither (0), so that runs of one word weigh no more than the word.
+    """
     words, counts = word_hashes(texts, _GAPS)
     pairs = words * np.uint64(0x9E3779B97F4A7C15)
     pairs[1:] += words[:-1]
-    return np.stack([words, pairs * np.uint64(0xD6E8FEB86659FD93)], 1), counts
+    features = np.stack([words, pairs * np.uint64(0xD6E8FEB86659FD93)], 1)
+    again = np.append(False, words[1:] == words[:-1])[: len(words)]
+    again[(np.cumsum(counts) - counts)[counts > 0]] = False
+    features[again] = 0
+    return features, counts
 
 
 class LicenceModel:
@@ -131,7 +138,8 @@ class LicenceModel:
         start = (ends - counts)[owner] + step * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
         end = np.minimum(start + STRETCH, ends[owner])
         p = self.probabilities(total[end] - total[start])
-        accepted = np.flatnonzero(p[:, -1] < 0.5).tolist()
+        pairs = np.append(0, np.cumsum(places[:, 1] >= 0))
+        accepted = np.flatnonzero((p[:, -1] < 0.5) & (pairs[end] > pairs[start])).tolist()  # no notice is without a known pair
         kinds = {k: self._families(p[k], features[start[k] + 1 : end[k], 1]) for k in accepted}
         best: dict[tuple[int, int], float] = {}
         for k in accepted:
