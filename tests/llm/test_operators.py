@@ -44,13 +44,29 @@ def test_token_files_round_trip(spark, docs):
 
 
 def test_packing_places_every_token_once(docs):
-    rows = packing.pack_documents(docs, WORDS, size=64).toPandas()
+    rows = packing.pack_documents(docs, WORDS, size=64, bytes_per_task=20_000).toPandas()
+    whole = rows.sort_values(["doc_id", "piece"]).dropna(subset="doc_id").groupby("doc_id")["ids"].sum()
+    for i, text in enumerate(ODD):
+        times = 2 if i == 4 else 1  # this row is there twice, so its pieces are too
+        assert sorted(np.frombuffer(whole[i], "<u4").tolist()) == sorted([*ids(WORDS, text), 0] * times)
+        if times == 1:
+            assert np.frombuffer(whole[i], "<u4").tolist() == [*ids(WORDS, text), 0]
     for _, one in rows.groupby("sequence_id"):
         one = one.sort_values("offset")
         assert one["offset"].tolist() == (one["length"].cumsum() - one["length"]).tolist() and one["length"].sum() <= 64
     assert rows["length"].sum() == sum(len(ids(WORDS, t)) + 1 for t in docs.toPandas()["text"])
 
 
+def test_packing_closes_the_fullest_open_sequence():
+    bins = packing.OpenBins(10, most_open=2)
+    assert [bins.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]  # the third closes number 1, the fuller one
+    assert [bins.place(n) for n in (3, 2, 1)] == [(0, 6), (2, 8), (0, 9)]
+
+
+def test_packing_an_empty_table(docs):
+    assert packing.pack_documents(docs.limit(0), WORDS).count() == 0
+
+
 def test_similar_groups_link_near_copies_only(spark, docs):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "changed", *words[101:]]

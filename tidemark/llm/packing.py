@@ -75,29 +75,31 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Da
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048, most_open: int = 1 << 14, docs_per_task: int = 20_000
+    docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048, most_open: int = 1 << 14, bytes_per_task: int = 48 << 20
 ) -> DataFrame:
     """Every document's tokens (with end_id after each) placed in sequences of at most `size` tokens.
 
     Returns the pieces of `cut_documents` with sequence_id and offset.  Only documents longer than
     `size` are cut.  A null text is empty and gives its end_id alone; repeated rows are packed like
-    any others; other columns are ignored.
+    any others; other columns are ignored.  Each task packs the tokens of about `bytes_per_task` of text.
     """
-    tasks = max(1, round(docs.count() / docs_per_task))
+    # A row counts 16 bytes besides its text, so that very many empty texts are spread too.
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)).first()[0] or 0
+    tasks = max(1, round(total / bytes_per_task))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only lengths go to the workers; Spark keeps the ids beside them.
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins, base = OpenBins(size, most_open), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            placed = [bins.place(n) for n in batch.column("length").to_pylist()]
+        for batch in lengths:
+            placed = [bins.place(n) for n in batch.to_pylist()]
             number, offset = np.array(placed, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(base + number), pa.array(offset)],
-                names=[*batch.schema.names, "sequence_id", "offset"],
-            )
+            yield pa.StructArray.from_arrays([pa.array(base + number), pa.array(offset)], ["sequence_id", "offset"])
 
     pieces = cut_documents(docs, tokenizer, end_id, size)
     return (
         pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids"))
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-        .mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
+        .withColumn("place", place.asNondeterministic()("length"))
+        .select(*pieces.columns, "place.*")
     )
