@@ -31,6 +31,13 @@ def test_token_counts_equal_the_library(docs):
         assert (r.n_tokens, r.n_bytes) == (len(ids(BYTES, text)), len((text or "").encode()))
 
 
+def test_frequent_pieces_are_counted_over_all_documents(spark):
+    rows = spark.range(6000).selectExpr("if(id < 3000, 'early', 'late late late') AS text").coalesce(1)
+    table = token_counts.frequent_pieces(rows, BYTES, keep=1)
+    keys, tokens = token_counts.encoder(BYTES).lengths(["early", " late"])
+    assert table.get(keys).tolist() == [-1, tokens[1]]
+
+
 def test_token_files_round_trip(spark, docs):
     path = workspace.new_folder(spark, "tokens")
     token_files.write_token_files(docs, BYTES, path, end_id=2, segment_tokens=50)

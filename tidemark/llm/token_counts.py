@@ -19,21 +19,37 @@ from tidemark.llm.hashtable import HashTable
 from tidemark.llm.pretokens import chunks, encoder
 
 
-def frequent_pieces(docs: DataFrame, tokenizer: str, sample_docs: int = 2000, keep: int = 1 << 16) -> HashTable:
-    """Token counts of the `keep` most frequent pieces in a sample of documents.
+def _most_frequent(parts: list[np.ndarray], keep: int) -> np.ndarray:
+    """Columns of key, tokens and times, added up by key and cut to the `keep` most frequent."""
+    key, tokens, times = np.concatenate(parts, axis=1)
+    key, first, place = np.unique(key, return_index=True, return_inverse=True)
+    times = np.bincount(place, times, len(key)).astype(np.int64)
+    top = np.argsort(-times, kind="stable")[:keep]
+    return np.stack([key[top], tokens[first][top], times[top]])
 
-    The table only saves work; a piece that it lacks is encoded by the worker.
+
+def frequent_pieces(docs: DataFrame, tokenizer: str, keep: int = 1 << 16, keep_per_task: int = 1 << 14) -> HashTable:
+    """Token counts of the most frequent pieces of all documents, `keep` at most.
+
+    Each task sums up its documents in a list of bounded size and hands over its `keep_per_task`
+    most frequent pieces.  The table only saves work; a piece that it lacks is encoded by the worker.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [np.zeros((3, 0), np.int64)], 0
         for batch in batches:
             for _, texts in chunks(batch.column(0).to_pylist()):
                 keys, lengths = encoder(tokenizer).lengths(texts)
-                keys, first, times = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.record_batch({"key": keys.view(np.int64), "tokens": lengths[first], "times": times})
+                held.append(_most_frequent([np.stack([keys.view(np.int64), lengths, np.ones_like(lengths)])], len(keys)))
+                rows += held[-1].shape[1]
+                if rows > 16 * keep_per_task:
+                    held = [_most_frequent(held, 8 * keep_per_task)]
+                    rows = held[0].shape[1]
+        key, tokens, times = _most_frequent(held, keep_per_task)
+        yield pa.record_batch({"key": key, "tokens": tokens, "times": times})
 
     found = (
-        docs.select("text").limit(sample_docs)
+        docs.select("text")
         .mapInArrow(pieces, "key long, tokens long, times long")
         .groupBy("key").agg(F.first("tokens").alias("tokens"), F.sum("times").alias("times"))
         .orderBy(F.desc("times"), "key").limit(keep)
