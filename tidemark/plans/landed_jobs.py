@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import workspace
 from tidemark.functions import iso_instant
-from tidemark.operators import companies, dashboard, drift, history, incremental, items, keyed, merge, messages, quality, reconcile
+from tidemark.operators import companies, dashboard, drift, families, history, incremental, items, keyed, merge, messages, quality, reconcile
 from tidemark.plans import crawl as crawl_job
 from tidemark.plans import live_crawl as live
 from tidemark.plans import refresh
@@ -552,6 +552,11 @@ def registration_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_spans(rows)
 
 
+def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration the family that its former numbers place it in, and the family's latest number."""
+    return families.registration_families(_main(spark, tables_dir))
+
+
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main compared with the items of the latest complete crawl; no rows without one."""
     runs, pages = read_table(spark, tables_dir, "crawl_runs"), _pages(spark, tables_dir)
