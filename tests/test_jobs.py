@@ -63,6 +63,17 @@ def test_rewriting_a_batch_replaces_it(spark):
     assert spark.table(staging).groupBy(BATCH_ID).count().orderBy(BATCH_ID).collect() == [(3, 2), (4, 1)]
 
 
+def test_many_small_batches_are_shared_out_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.tables.staging.TASK_BATCHES", 4)
+    monkeypatch.setattr("tidemark.tables.staging.TASK_ROWS", 10)
+    _, staging = _tables(spark, "shared_out")
+    rows = _staged(spark, [(_rec(f"k{b}", _t(1), "x"), b) for b in range(30)] + [(_rec(f"large{n}", _t(1), "x"), 30) for n in range(20)])
+    append_batches(spark, staging, rows)
+    assert sorted(spark.table(staging).collect()) == sorted(rows.collect())
+    small = spark.table(staging).where(F.col(BATCH_ID) < 30).select(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)).distinct()
+    assert small.count() > 3
+
+
 def test_drain_laws(spark):
     main, staging = _tables(spark, "drainlaws")
     publish(spark, main, spark.createDataFrame([_rec("a", _t(5), "old"), _rec("b", _t(1), "keep")], record_schema()),
