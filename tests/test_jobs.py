@@ -74,6 +74,15 @@ def test_many_small_batches_are_shared_out_over_tasks(spark, monkeypatch):
     assert small.count() > 3
 
 
+def test_a_long_list_of_batches_drains_exactly_those(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.plans.drain.LISTED_IDS", 2)
+    main, staging = _tables(spark, "long_list")
+    append_batches(spark, staging, _staged(spark, [(_rec(f"k{b}", _t(1), "x"), b) for b in range(6)]))
+    drain(spark, main, staging, batches=[0, 1, 2, 4, 5])
+    assert catalog.batch_ids(spark, staging) == [3]
+    assert sorted(r[KEY] for r in spark.table(main).collect()) == ["k0", "k1", "k2", "k4", "k5"]
+
+
 def test_drain_laws(spark):
     main, staging = _tables(spark, "drainlaws")
     publish(spark, main, spark.createDataFrame([_rec("a", _t(5), "old"), _rec("b", _t(1), "keep")], record_schema()),
