@@ -44,6 +44,15 @@ def test_downtime_does_not_depend_on_order_or_restarts(spark, seed):
     assert begun == pytest.approx([a - 119.5 for a, _ in want])
 
 
+def test_downtime_watch_keeps_no_state_in_memory(spark):
+    folder, work = workspace.new_folder(spark, "topic"), workspace.new_folder(spark, "watch")
+    add(spark, folder, [(0, 0, []), (1, 61, None)])
+    query = start_downtime_watch(read_topic_stream(spark, jobs.TOPIC, folder), f"{work}/slots", f"{work}/checkpoint")
+    run_to_end(query)
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+    assert [r.silent_seconds for r in downtimes(spark.read.schema(SLOTS).parquet(f"{work}/slots")).collect()] == [3660]
+
+
 def record(key, letter, name="x"):
     return {KEY: key, "thongTinRutSoDangKy": letter, "tenThuoc": name, VERSION: "2025-07-01"}
 

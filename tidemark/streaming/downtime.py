@@ -1,9 +1,9 @@
 """Watching a topic for downtime: spans without any message for longer than a limit.
 
-Messages may come days late and still end or split a silence, so the stream's state keeps the first and
-the last message time of every slot as long as the limit.  No longer silence fits inside a
-slot, so silences lie between one slot's last message and the next one's first.  The state thus
-has one small row per slot of the topic's span, however many messages there are.
+Messages may come days late and still end or split a silence, so the first and the last message time
+of every slot as long as the limit are kept.  No longer silence fits inside a slot, so silences lie
+between one slot's last message and the next one's first.  Each micro-batch adds one small row per slot
+that it has messages in, however many they are; nothing is kept in memory between micro-batches.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ SLOTS = "slot BIGINT, first_at TIMESTAMP, last_at TIMESTAMP"
 
 def start_downtime_watch(messages: DataFrame, slots: str, checkpoint: str, limit: dt.timedelta = dt.timedelta(hours=1),
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start watching a stream of messages; slots that change are added to the folder ``slots``.
+    """Start watching a stream of messages; the slots of each micro-batch are added to the folder ``slots``.
 
-    A slot may be added again after a restart; ``downtimes`` reads the folder as a whole, which
-    repeats do not change.
+    A slot may be added many times; ``downtimes`` reads the folder as a whole, which repeats do not change.
     """
     slot = F.expr(f"unix_micros(msg_ts) div {limit // dt.timedelta(microseconds=1)}")
-    times = messages.where("msg_ts is not null").groupBy(slot.alias("slot")).agg(
-        F.min("msg_ts").alias("first_at"), F.max("msg_ts").alias("last_at"))
-    writer = times.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda changed, _: changed.coalesce(1).write.mode("append").parquet(slots))
+
+    def add_slots(batch: DataFrame, _: int) -> None:
+        times = batch.where("msg_ts is not null").groupBy(slot.alias("slot")).agg(
+            F.min("msg_ts").alias("first_at"), F.max("msg_ts").alias("last_at"))
+        times.repartition(1).write.mode("append").parquet(slots)
+
+    writer = messages.select("msg_ts").writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_slots)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
