@@ -215,6 +215,17 @@ def test_only_known_languages_are_kept(spark):
     assert language_id.keep_known_languages(odd).count() == 3
 
 
+def test_every_labelled_text_trains_the_network(spark):
+    rows = [(i, ("lorem ipsum dolor ", "wzyk krzt szcz ")[i % 2] * 3 + str(i), ("aa", "bb")[i % 2]) for i in range(400)]  # made up for the test
+    other = [*rows[:-1], (399, "another text", "bb")]
+    start = language_id.ByteGru(3)
+    first, second = (language_id.learn_from_all(spark.createDataFrame(r, "doc_id long, text string, lang string").coalesce(1), ["aa", "bb"], start, 100)
+                     for r in (rows, other))
+    assert any((a != b).any() for a, b in zip(first.weights, second.weights))
+    windows, labels = language_id._windows([r[1] for r in rows]), np.array([r[0] % 2 for r in rows])
+    assert first.gradients(windows, labels)[0] < start.gradients(windows, labels)[0]
+
+
 def test_rare_languages_are_sampled(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "if(id = 7, 'rare', 'common') as lang")
     counts = {r["lang"]: r["count"] for r in language_id.sample_languages(rows, 100).groupBy("lang").count().collect()}

@@ -7,6 +7,7 @@ backpropagation through time.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.pretokens import chunks
-from tidemark.llm.training import Adam, byte_blocks, sample
+from tidemark.llm.training import Adam, byte_blocks
+from tidemark.workspace import new_folder
 
 WINDOW = 64
 UNITS = 16
@@ -69,11 +71,11 @@ class ByteGru:
                 out[t] += h @ output
         return out
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """Mean cross-entropy over all bytes but padding, and its gradient for each of `weights`."""
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, shares: np.ndarray | float = 1.0) -> tuple[float, list[np.ndarray]]:
+        """Mean cross-entropy over all bytes but padding, and its gradient for each of `weights`; shares: how much each window counts."""
         count, length = windows.shape
         u = self.units
-        real = (windows != 0).T
+        real = (windows != 0).T * shares
         total = self.scores(windows)
         total -= total.max(2, keepdims=True)
         log = total - np.log(np.exp(total).sum(2, keepdims=True))
@@ -167,10 +169,15 @@ def sample_languages(labelled: DataFrame, most: int) -> DataFrame:
     return chosen.withColumn("nth", order).where(F.col("nth") <= most * 6 // 5).drop("nth")
 
 
+def _piece() -> Column:
+    """A window of the text, at a place that a hash chooses."""
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    return F.substring("text", place, F.lit(WINDOW))
+
+
 def _learn(labelled: DataFrame, train_docs: int, strange: bool = False) -> tuple[list[str], ByteGru | None]:
     """The languages and a network for them, none without rows; strange: its last class stands for all other languages."""
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    cut = labelled.select("doc_id", "lang", F.substring("text", F.lit(1), F.lit(WINDOW)).alias("first"), F.substring("text", place, F.lit(WINDOW)).alias("later"))
+    cut = labelled.select("doc_id", "lang", F.substring("text", F.lit(1), F.lit(WINDOW)).alias("first"), _piece().alias("later"))
     found = sample_languages(cut, train_docs).toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
@@ -180,8 +187,49 @@ def _learn(labelled: DataFrame, train_docs: int, strange: bool = False) -> tuple
     if strange:
         labels = np.concatenate([labels, np.full(len(pieces), len(languages))])
         pieces += strange_texts(pieces)
-    pieces = [t.encode("utf-8", "surrogatepass")[:WINDOW].decode("utf-8", "ignore") for t in pieces]
-    return languages, train(byte_blocks(pieces, WINDOW)[0], labels, len(languages) + strange)
+    return languages, train(_windows(pieces), labels, len(languages) + strange)
+
+
+def _windows(texts: Sequence[str]) -> np.ndarray:
+    """The first bytes of each text, without half a character at the end."""
+    return byte_blocks([t.encode("utf-8", "surrogatepass")[:WINDOW].decode("utf-8", "ignore") for t in texts], WINDOW)[0]
+
+
+def learn_from_all(labelled: DataFrame, languages: list[str], network: ByteGru, docs_per_task: int = 10_000, batch: int = 256) -> ByteGru:
+    """Trains a network that knows strange texts further, on a window of every row of `labelled`.
+
+    Each task trains its own copy on its rows, and the copies are averaged.  Every language counts
+    the same in all, however many rows it has, and so do the strange texts made from the rows.
+    """
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    total = sum(counts.values())
+    shares = np.array([1 / counts.get(lang, total) for lang in languages] + [1 / total])
+    start = labelled.sparkSession.sparkContext.broadcast(network)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = copy.deepcopy(start.value), 0
+        adam = Adam(model.weights, 0.001)
+        for rows in batches:
+            texts, known = rows.column(1).to_pylist(), np.searchsorted(languages, rows.column(0).to_pylist())
+            own, strange = _windows(texts), _windows(strange_texts(texts, seen))
+            for low in range(0, len(texts), batch):
+                part = slice(low, low + batch)
+                windows = np.concatenate([own[part], strange[part]])
+                labels = np.concatenate([known[part], np.full(len(own[part]), len(languages))])
+                if windows.any():
+                    adam.step(model.gradients(windows, labels, shares[labels])[1])
+            seen += len(texts)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in model.weights])
+            yield pa.record_batch({"seen": pa.array([seen]), "weights": pa.array([flat.astype(np.float64).tobytes()])})
+
+    tasks = max(1, round(total / docs_per_task))
+    fitted = labelled.select("lang", _piece()).repartition(tasks).mapInArrow(fit, "seen long, weights binary")
+    summed = fitted.rdd.map(lambda r: (r.seen, np.frombuffer(r.weights) * r.seen)).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    model, mean = copy.deepcopy(network), summed[1] / summed[0]
+    for weights, new in zip(model.weights, np.split(mean, np.cumsum([w.size for w in model.weights])[:-1])):
+        weights[...] = new.reshape(weights.shape)
+    return model
 
 
 def _predict(docs: DataFrame, languages: list[str], network: ByteGru, keep: Sequence[str]) -> DataFrame:
@@ -220,22 +268,28 @@ def identify_languages(docs: DataFrame, learn_from: Column, train_docs: int = 10
     return _predict(docs, languages, network, keep).drop("familiar")
 
 
-def keep_known_languages(docs: DataFrame, train_docs: int = 1000, calibrate_docs: int = 1000) -> DataFrame:
+def keep_known_languages(docs: DataFrame, start_docs: int = 1000) -> DataFrame:
     """The rows of `docs` whose text is in a language that some row has as `lang`; all rows if none has one.
 
-    The network also learns texts with other letters, which stand for all other languages.  A text
-    goes if it has no letter, or if its probability of a known language is under half of what all
-    but 0.5 % of the labelled texts kept apart reach.  Texts shorter than a window say less, so their
-    bound is lower in proportion.  Languages spelled much like a known one stay.
+    The network also learns texts with other letters, which stand for all other languages.  About
+    `start_docs` rows of each language give it a start; then it learns from every labelled text but a
+    fifth kept apart.  A text goes if it has no letter, or if its probability of a known language is
+    under half of what all but 0.5 % of the texts kept apart reach.  Texts shorter than a window say
+    less, so their bound is lower in proportion.  Languages spelled much like a known one stay.
     """
     apart = F.pmod(F.xxhash64("text", F.lit("apart")), F.lit(5)) == 0
     labelled = _labelled(docs, F.lit(True))
     rare = [r["lang"] for r in labelled.groupBy("lang").count().where("count < 100").collect()]  # learned from all their rows
-    languages, network = _learn(labelled.where(~apart | F.col("lang").isin(rare)), train_docs, strange=True)
+    learned = labelled.where(~apart | F.col("lang").isin(rare))
+    languages, network = _learn(learned, start_docs, strange=True)
     if network is None:
         return docs
-    held = sample(_labelled(docs, apart), F.col("doc_id"), calibrate_docs)
-    reached = [r[0] for r in _predict(held, languages, network, ["doc_id"]).select("familiar").collect()]
-    bound = float(np.quantile(reached, 0.005)) / 2 if reached else 0.0
+    network = learn_from_all(learned, languages, network)
+    # Written, so that each text is judged once for both the bound and the result.
+    folder = new_folder(docs.sparkSession, "languages")
+    _predict(docs, languages, network, docs.columns).write.parquet(folder)
+    judged = docs.sparkSession.read.parquet(folder)
+    held = _labelled(judged.select("row.text", "row.lang", "familiar"), apart)
+    bound = (held.agg(F.percentile_approx("familiar", 0.005, 100_000)).first()[0] or 0.0) / 2
     needed = F.least(F.lit(1.0), F.octet_length("row.text") / WINDOW) * bound
-    return _predict(docs, languages, network, docs.columns).where((F.col("lang_pred") != "und") & (F.col("familiar") >= needed)).select("row.*")
+    return judged.where((F.col("lang_pred") != "und") & (F.col("familiar") >= needed)).select("row.*")
