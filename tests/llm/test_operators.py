@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,6 +86,21 @@ def test_similar_groups_link_near_copies_only(spark, docs):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_only_long_texts_that_may_be_similar_are_paired():
+    drawn = np.random.default_rng(5).integers(0, 1 << 62, 3000, dtype=np.uint64)
+    sets = {1: drawn[:1500], 2: drawn[20:1520], 3: np.concatenate([drawn[:1000], drawn[2000:2500]])}
+    sketches = {key: jaccard_join._sketch(one) for key, one in sets.items()}
+    rows = [(int(shingle), key) for shingle in sorted(drawn[20:1000]) for key in sets]
+    batch = pa.record_batch({
+        "shingle": [shingle for shingle, _ in rows], "set": [key for _, key in rows], "size": pa.array([1500] * len(rows), pa.int32()),
+        **{name: [int(sketches[key][i]) for _, key in rows] for i, name in enumerate(jaccard_join._SKETCH)},
+        "component": [key for _, key in rows],
+    })
+    pairs = pa.Table.from_batches(jaccard_join._across(85)(iter([batch]))).to_pylist()
+    assert {(pair["a"], pair["b"]) for pair in pairs} == {(1, 2)}
+    assert sum(pair["times"] for pair in pairs) == 980
+
+
 def test_similar_groups_match_brute_force_around_the_bound(spark):
     rng = random.Random(5)
     texts = []

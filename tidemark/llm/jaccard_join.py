@@ -14,14 +14,16 @@ Only connected groups are asked for, so a first product pairs each set with one
 per column, and a second one pairs only sets that are still in different groups.  Large groups of
 near copies thus cost a number of pairs in proportion to their size.
 
-Each set carries a sketch of 256 bits, the parities of its shingles' counts in as many buckets.  Two
+Each set carries a sketch of 2048 bits, the parities of its shingles' counts in as many buckets.  Two
 sets differ in at least as many shingles as their sketches differ in bits, so copies that lie just
-below the similarity bound are told apart before their pairs are counted.
+below the similarity bound are told apart before their pairs are counted.  The sketches of very many
+sets are folded to 256 bits, as they then have to be shuffled with the columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,9 @@ from tidemark.workspace import new_folder
 
 COMMON = 4
 BROADCAST_ROWS = 1 << 20
-_SKETCH = ["bits0", "bits1", "bits2", "bits3"]
+BROADCAST_SKETCHES = 1 << 18
+_SKETCH = [f"bits{i}" for i in range(32)]
+_FOLDED = 4
 _PAIRS = "a long, b long, a_size int, b_size int, times int"
 
 
@@ -57,8 +61,16 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of 256 buckets, as four integers."""
-    return np.packbits(np.bincount((shingles >> np.uint64(8)).astype(np.uint8), minlength=256) % 2 == 1).view(np.int64)
+    """Parity of the number of shingles in each of 2048 buckets, as 32 integers."""
+    bits = 64 * len(_SKETCH)
+    bucket = ((shingles >> np.uint64(8)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(bucket, minlength=bits) % 2 == 1).view(np.int64)
+
+
+def _folded(sketches: DataFrame) -> DataFrame:
+    """The same with a sketch of 256 buckets, each the union of eight."""
+    words = [reduce(Column.bitwiseXOR, map(F.col, _SKETCH[i::_FOLDED])).alias(_SKETCH[i]) for i in range(_FOLDED)]
+    return sketches.select("set", "rank", *words)
 
 
 def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -148,10 +160,13 @@ def _count(a: np.ndarray, b: np.ndarray, rows: dict[str, np.ndarray], percent: i
     small, large = np.minimum(sizes[a], sizes[b]).astype(np.int64), np.maximum(sizes[a], sizes[b])
     fits = (100 * small >= percent * large.astype(np.int64)) & (key[a] != key[b])
     a, b = a[fits], b[fits]
-    differ = sum(np.bitwise_count((rows[n][a] ^ rows[n][b]).view(np.uint64)).astype(np.int64) for n in _SKETCH)
     total = sizes[a].astype(np.int64) + sizes[b]
-    fits = (total - differ) * (100 + percent) >= 2 * percent * total
-    a, b = a[fits], b[fits]
+    most = total - -(-2 * percent * total // (100 + percent))
+    for name in _SKETCH:
+        if name in rows:
+            most = most - np.bitwise_count((rows[name][a] ^ rows[name][b]).view(np.uint64))
+            fits = most >= 0
+            a, b, most = a[fits], b[fits], most[fits]
     a, b = np.where(key[a] < key[b], a, b), np.where(key[a] < key[b], b, a)
     order = np.lexsort((key[b], key[a]))
     a, b = a[order], b[order]
@@ -251,8 +266,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     incidence = spark.read.parquet(f"{folder}/whole")
     columns = in_company(incidence).checkpoint()
     ranked = likely(columns).join(incidence.select("set", *_SKETCH).dropDuplicates(["set"]), "set").checkpoint()
-    columns = columns.join(small(ranked), "set").checkpoint()
+    columns = columns.join(small(ranked.select("set")), "set", "left_semi")
     incidence = incidence.select("set", "all").join(small(ranked.select("set")), "set", "left_semi")
+    few = ranked.count() <= BROADCAST_SKETCHES
+
+    def by_shingle(rows: DataFrame) -> DataFrame:
+        """Rows with the rank and sketch of their sets, those of a shingle in one task."""
+        if few:
+            return rows.repartition("shingle").join(F.broadcast(ranked), "set")
+        return rows.join(_folded(ranked), "set").repartition("shingle")
 
     def unentered(size: Column) -> Column:
         """How many shingles a set of this size keeps out of the product."""
@@ -277,15 +299,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         )
 
     near = links(
-        columns.repartition("shingle").sortWithinPartitions("shingle", F.desc("rank"), "set")
-        .select("shingle", "set", "size", *_SKETCH).mapInArrow(_with_leader(percent), _PAIRS),
+        by_shingle(columns).sortWithinPartitions("shingle", F.desc("rank"), "set").drop("rank")
+        .mapInArrow(_with_leader(percent), _PAIRS),
         complete=False,
     )
     joined = connected_components(near).withColumnRenamed("id", "set")
     rest = links(
-        columns.join(joined, "set", "left").select("shingle", "set", "size", *_SKETCH, F.coalesce("component", "set").alias("component"))
-        .repartition("shingle").sortWithinPartitions("shingle", "component", "set")
-        .mapInArrow(_across(percent), _PAIRS),
+        by_shingle(columns.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set")))
+        .sortWithinPartitions("shingle", "component", "set").drop("rank").mapInArrow(_across(percent), _PAIRS),
         complete=True,
     )
     if not rest.isEmpty():
