@@ -267,7 +267,6 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     columns = in_company(incidence).checkpoint()
     ranked = likely(columns).join(incidence.select("set", *_SKETCH).dropDuplicates(["set"]), "set").checkpoint()
     columns = columns.join(small(ranked.select("set")), "set", "left_semi")
-    incidence = incidence.select("set", "all").join(small(ranked.select("set")), "set", "left_semi")
     few = ranked.count() <= BROADCAST_SKETCHES
 
     def by_shingle(rows: DataFrame) -> DataFrame:
@@ -292,9 +291,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         if complete:
             most = F.col("times") + F.greatest(unentered(F.col("a_size")), unentered(F.col("b_size")))
             enough &= most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+        found = counted.where(enough).select("a", "b").checkpoint()
+        # Only the sets that are compared are shuffled.
+        compared = small(found.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+        whole = incidence.select("set", "all").join(compared, "set", "left_semi")
         return (
-            counted.where(enough).select("a", "b")
-            .join(incidence.toDF("a", "a_all"), "a").join(incidence.toDF("b", "b_all"), "b")
+            found.join(whole.toDF("a", "a_all"), "a").join(whole.toDF("b", "b_all"), "b")
             .mapInArrow(_compare(percent), "a long, b long").checkpoint()
         )
 
@@ -305,7 +307,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     joined = connected_components(near).withColumnRenamed("id", "set")
     rest = links(
-        by_shingle(columns.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set")))
+        by_shingle(columns.join(small(joined), "set", "left").withColumn("component", F.coalesce("component", "set")))
         .sortWithinPartitions("shingle", "component", "set").drop("rank").mapInArrow(_across(percent), _PAIRS),
         complete=True,
     )
