@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,23 @@ def test_only_long_texts_that_may_be_similar_are_paired():
     assert sum(pair["times"] for pair in pairs) == 980
 
 
+def test_frequent_shingles_are_counted_in_little_memory():
+    rng = np.random.default_rng(0)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 400))) + " passage that many of these texts share" * (i % 9 == 0) for i in range(4000)]
+    rows = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    wanted = np.unique(np.concatenate(jaccard_join.shingle_sets(texts, 5)), return_counts=True)
+    tracemalloc.start()
+    try:
+        *_, last = (b for b in jaccard_join._sets(5, 80)(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = [np.frombuffer(last.column(k)[0].as_py(), kind) for k, kind in (("first", np.uint64), ("times", np.int64))]
+    often = wanted[1] >= jaccard_join.COMMON
+    assert often.any() and all(np.array_equal(a, b[often]) for a, b in zip(found, wanted))
+    assert peak < 5 * 8 * wanted[1].sum()  # bytes: five times the shingles themselves
+
+
 def test_similar_groups_match_brute_force_around_the_bound(spark):
     rng = random.Random(5)
     texts = []

@@ -208,7 +208,7 @@ def _indexes(items: DataFrame, edits: float, most_chars: int) -> Iterator[Broadc
 def _find(docs: DataFrame, index: Broadcast) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column(1).to_pylist()):
+            for first, texts in chunks(batch.column(1)):
                 text, item, start, best = index.value.find(texts)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).take(pa.array(first + text)), "item_id": index.value.ids[item],
@@ -228,7 +228,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                for first, texts in chunks(batch.column("text").to_pylist()):
+                for first, texts in chunks(batch.column("text")):
                     keep[first + index.value.find(texts)[0]] = False
                 yield batch.filter(pa.array(keep))
 

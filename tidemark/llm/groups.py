@@ -41,7 +41,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield parts(pa.Table.from_batches(held))
 
 
-def ranges(first: np.ndarray, end: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ranges(first: np.ndarray, end: np.ndarray, most: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(row, partner) arrays that pair each row i with first[i] .. end[i] - 1, about `most` pairs at a time."""
     count = np.maximum(end - first, 0)
     block = np.cumsum(count) // most

@@ -42,6 +42,7 @@ BROADCAST_ROWS = 1 << 20
 BROADCAST_SKETCHES = 1 << 18
 _SKETCH = [f"bits{i}" for i in range(32)]
 _FOLDED = 4
+_CHARS = 250_000  # how much text a worker takes apart at a time
 _PAIRS = "a long, b long, a_size int, b_size int, times int"
 
 
@@ -80,10 +81,14 @@ def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     """
 
     def common(held: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, times = np.unique(np.concatenate(held), return_counts=True)
-        often = times >= COMMON
+        every = np.concatenate(held)
+        held.clear()
+        every.sort()
+        # In order, a shingle that comes n times equals the one COMMON - 1 places on n - COMMON + 1 times.
+        shingles, more = np.unique(every[: 1 - COMMON][every[: 1 - COMMON] == every[COMMON - 1 :]], return_counts=True)
+        times = more.astype(np.int64) + COMMON - 1
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([shingles[often].tobytes()]), pa.array([times[often].astype(np.int64).tobytes()])],
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([shingles.tobytes()]), pa.array([times.tobytes()])],
             names=["doc_id", "size", "set", "first", "times"],
         )
 
@@ -91,7 +96,7 @@ def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         seen: set[int] = set()
         held: list[np.ndarray] = []
         for batch in batches:
-            for start, texts in chunks(batch.column(1).to_pylist()):
+            for start, texts in chunks(batch.column(1), _CHARS):
                 found = shingle_sets(texts, width)
                 prints = [_fingerprint(s) for s in found]
                 first = []
@@ -107,7 +112,6 @@ def _sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 })
                 if sum(map(len, held)) > 4_000_000:
                     yield common(held)
-                    held = []
         if held:
             yield common(held)
 
@@ -252,7 +256,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in chunks(batch.column(1).to_pylist()):
+            for _, part in chunks(batch.column(1), _CHARS):
                 found = [s for s in shingle_sets(part, width) if len(s)]
                 sketches = np.array([_sketch(s) for s in found], np.int64).reshape(-1, len(_SKETCH))
                 first = [s[np.argsort(common.value.get(s), kind="stable")[: _first(len(s), percent)]] for s in found]

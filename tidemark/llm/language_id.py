@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.pretokens import chunks
-from tidemark.llm.training import Adam, byte_blocks
+from tidemark.llm.training import Adam, byte_blocks, texts_of, with_texts
 from tidemark.workspace import new_folder
 
 WINDOW = 64
@@ -238,9 +238,9 @@ def _predict(docs: DataFrame, languages: list[str], network: ByteGru, keep: Sequ
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in chunks(batch.column(1).to_pylist(), 500_000):
+            for start, texts in chunks(texts_of(batch), 500_000):
                 p = model.value.document_probabilities(texts)[:, : len(languages)]
-                ids, has = (batch.column(k).slice(start, len(texts)) for k in (0, 2))
+                ids, has = (batch.column(k).slice(start, len(texts)) for k in (0, 1))
                 has = has.to_numpy(zero_copy_only=False)
                 best = p.argmax(1)
                 yield pa.record_batch({
@@ -249,7 +249,7 @@ def _predict(docs: DataFrame, languages: list[str], network: ByteGru, keep: Sequ
                 })
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct(*keep).alias("row"), "text", letters.alias("letters"))
+    rows = with_texts(docs, keep, letters.alias("letters"))
     made = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("familiar", T.DoubleType())]
     return rows.mapInArrow(predict, T.StructType([rows.schema["row"], *made]))
 

@@ -226,7 +226,7 @@ def find_licences(docs: DataFrame, train_docs: int = 500) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in chunks(batch.column(1).to_pylist()):
+            for first, part in chunks(batch.column(1)):
                 found = model.value.find(part)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).take(pa.array([first + text for text, _, _ in found], pa.int64())),

@@ -57,7 +57,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column(1).to_pylist(), 250_000):
+            for first, texts in chunks(batch.column(1), 250_000):
                 encoded = encoder(tokenizer).encode(texts, end_id)
                 pieces = -(-encoded.counts // size)
                 owner = np.repeat(np.arange(len(texts)), pieces)

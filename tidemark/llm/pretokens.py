@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm.hashtable import HashTable
 
@@ -60,7 +61,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each values[start:end], equal for equal content anywhere in the array."""
-    size = max(CHUNK_CHARS * 2, 1 << int(len(values)).bit_length())
+    size = max(1 << 19, 1 << int(len(values)).bit_length())
     power, inverse = _powers(size)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
@@ -218,11 +219,11 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def chunks(texts: Sequence[str | None], most: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
+def chunks(texts: pa.Array, most: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts (null: empty) of about `most` characters together, with the place of the first."""
     start, size, held = 0, 0, []
     for i, text in enumerate(texts):
-        text = text or ""
+        text = text.as_py() or ""
         if held and size + len(text) > most:
             yield start, held
             start, size, held = i, 0, []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.pretokens import chunks
-from tidemark.llm.training import Adam, byte_blocks, sample
+from tidemark.llm.training import Adam, byte_blocks, sample, texts_of, with_texts
 
 HALF = 16
 DEPTH = 8
@@ -102,10 +102,10 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in chunks(batch.column(1).to_pylist(), 250_000):
+            for start, texts in chunks(texts_of(batch), 250_000):
                 p = model.value.probabilities(texts) if model.value else np.full(len(texts), 0.5)
                 yield pa.record_batch({"row": batch.column(0).slice(start, len(texts)), "score": p})
 
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
+    rows = with_texts(docs, keep)
     scored = rows.mapInArrow(score, T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

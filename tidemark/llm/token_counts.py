@@ -38,7 +38,7 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, keep: int = 1 << 16, keep_p
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [np.zeros((3, 0), np.int64)], 0
         for batch in batches:
-            for _, texts in chunks(batch.column(0).to_pylist()):
+            for _, texts in chunks(batch.column(0)):
                 keys, lengths = encoder(tokenizer).lengths(texts)
                 held.append(_most_frequent([np.stack([keys.view(np.int64), lengths, np.ones_like(lengths)])], len(keys)))
                 rows += held[-1].shape[1]
@@ -72,7 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
         for batch in batches:
             texts = batch.column(1)
             sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
-            counts = [encoder(tokenizer).count(part, frequent.value) for _, part in chunks(texts.to_pylist())]
+            counts = [encoder(tokenizer).count(part, frequent.value) for _, part in chunks(texts)]
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_bytes": sizes,
                 "n_tokens": np.concatenate([np.zeros(0, np.int64), *counts]),

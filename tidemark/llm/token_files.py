@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, s
             }], schema=pa.schema([("part", pa.int32()), ("number", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), *((c, pa.binary()) for c in ("doc_ids", "doc_nulls", "doc_tokens", "codes"))]))
 
         for batch in batches:
-            for start, texts in chunks(batch.column(1).to_pylist()):
+            for start, texts in chunks(batch.column(1)):
                 encoded = encoder(tokenizer).encode(texts, end_id)
                 docs_held.append(batch.column(0).slice(start, len(texts)))
                 counts_held.append(encoded.counts)

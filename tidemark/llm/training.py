@@ -1,10 +1,11 @@
-"""What the byte-level classifiers share: laying out texts in blocks, samples to learn from, and Adam."""
+"""What the byte-level classifiers share: reading texts, laying them out in blocks, samples to learn from, and Adam."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ def byte_blocks(texts: Sequence[str], size: int, more: int = 0) -> tuple[np.ndar
     return out.reshape(-1, size), rows
 
 
+def with_texts(docs: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+    """The columns `keep` in a struct `row`, then `more`, and `text` unless the struct has it: texts are sent to a worker once."""
+    return docs.select(F.struct(*keep).alias("row"), *more, *([] if "text" in keep else ["text"]))
+
+
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch of `with_texts`."""
+    return batch.column("text") if "text" in batch.schema.names else batch.column("row").field("text")
+
+
 def share_of(key: Column, most: int, total: int) -> Column:
     """Whether a row is in a share of about `most` rows of `total`, by two hashes of its key, down to shares of 1e-18."""
     coarse, fine = 10**6, 10**12
